@@ -55,3 +55,16 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage"
         )
     return root.rstrip("/")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` and cut its lineage.
+
+    With a checkpoint folder configured the rows are written there (reliable
+    checkpoint, survives executor loss); otherwise they are persisted to
+    memory and disk, which Spark recomputes from lineage if an executor is
+    lost.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
