@@ -276,3 +276,35 @@ def dimension_enrich(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "base_province"),
         read_table(spark, folder, "base_dic"),
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements
+
+CATEGORY_HIERARCHY_SQL = """
+SELECT c3.id, c3.name AS b3name, c2.name AS b2name, c1.name AS b1name
+FROM base_category3 c3
+JOIN base_category2 c2 ON c3.category2_id = c2.id
+JOIN base_category1 c1 ON c2.category1_id = c1.id
+"""
+
+SPU_SKU_DIMENSION_SQL = """
+SELECT s.id AS skuid, p.id AS spuid, p.category3_id AS c3id, t.tm_name AS tname
+FROM sku_info s
+JOIN spu_info p ON s.spu_id = p.id
+JOIN base_trademark t ON p.tm_id = t.id
+"""
+
+APPRAISAL_NAMES_SQL = """
+WITH c AS (
+  SELECT DISTINCT ON (change_seq) change_seq,
+         json_extract_string(after, '$.id') AS id,
+         json_extract_string(after, '$.appraise') AS appraise
+  FROM db_changes
+  WHERE source['table'] = 'comment_info' AND op IN ('r', 'c', 'u')
+    AND (CASE WHEN json_valid(after) THEN json_type(after) END) = 'OBJECT'
+)
+SELECT c.change_seq, c.id, c.appraise,
+       CASE WHEN c.appraise IS NULL THEN 'N/A' ELSE coalesce(d.dic_name, 'N/A') END
+         AS appraise_name
+FROM c LEFT JOIN base_dic d ON d.row_key = md5(c.appraise)
+"""

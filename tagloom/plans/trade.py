@@ -135,3 +135,51 @@ def sku_orders(spark: SparkSession, folder: str) -> DataFrame:
             "sku_info", "spu_info", "base_trademark",
             "base_category1", "base_category2", "base_category3")],
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# One-day windows at UTC+8: local start = floor((ts_ms + 8 h) / 1 day) * 1 day.
+
+_WINDOW_TEXTS = """
+       strftime(epoch_ms(w), '%Y-%m-%d %H:%M:%S') AS stt,
+       strftime(epoch_ms(w + 86400000), '%Y-%m-%d %H:%M:%S') AS edt,
+       strftime(epoch_ms(w), '%Y-%m-%d') AS cur_date"""
+
+CART_ADD_USERS_SQL = f"""
+WITH a AS (
+  SELECT ((ts_ms + 28800000) // 86400000) * 86400000 AS w,
+         json_extract_string(after, '$.user_id') AS user_id
+  FROM db_changes
+  WHERE source['table'] = 'cart_info' AND op = 'c'
+    AND (CASE WHEN json_valid(after) THEN json_type(after) END) = 'OBJECT'
+)
+SELECT {_WINDOW_TEXTS}, count(DISTINCT user_id) AS cart_add_uu_ct
+FROM a WHERE user_id IS NOT NULL GROUP BY w
+"""
+
+PROVINCE_ORDERS_SQL = f"""
+WITH o AS (
+  SELECT ((ts_ms + 28800000) // 86400000) * 86400000 AS w,
+         TRY_CAST(json_extract_string(after, '$.province_id') AS BIGINT) AS province_id,
+         json_extract_string(after, '$.id') AS order_id,
+         TRY_CAST(json_extract_string(after, '$.total_amount') AS DECIMAL(16,2)) AS amount
+  FROM db_changes
+  WHERE source['table'] = 'order_info' AND op = 'c'
+    AND (CASE WHEN json_valid(after) THEN json_type(after) END) = 'OBJECT'
+), once AS (
+  SELECT w, province_id, order_id, max(amount) AS amount
+  FROM o WHERE order_id IS NOT NULL AND order_id <> ''
+  GROUP BY w, province_id, order_id
+), t AS (
+  SELECT w, province_id, count(*) AS order_count,
+         CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS order_amount
+  FROM once GROUP BY w, province_id
+)
+SELECT {_WINDOW_TEXTS}, t.province_id, p.name AS province_name, order_count, order_amount
+FROM t LEFT JOIN base_province p ON p.id = t.province_id
+"""
+
+PROVINCE_AMOUNT_SQL = f"""
+SELECT province_name, CAST(sum(order_amount) AS DECIMAL(18,2)) AS order_amount
+FROM ({PROVINCE_ORDERS_SQL}) po GROUP BY province_name
+"""
