@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.sources.tables import read_table, stream_table
+from tagloom.sources.tables import read_table, spread_input, stream_table
 
 COMMON_FIELDS = ("ar", "uid", "os", "ch", "is_new", "md", "mid", "vc", "ba", "sid")
 
@@ -26,7 +26,7 @@ _NUMERIC_SCHEMA = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "app_log")
+    return spread_input(read_table(spark, folder, "app_log"))
 
 
 def stream_log(
@@ -48,6 +48,18 @@ def present(path: str) -> Column:
     return val.isNotNull() & ~F.expr(f"is_variant_null(try_variant_get(v, '{path}'))")
 
 
+def parse_payload(df: DataFrame) -> DataFrame:
+    """Add ``v``, the payload parsed into a VARIANT.
+
+    The parse is emitted by a generator.  Filters written later on fields of
+    ``v`` are then evaluated above it: pushed through a plain projection,
+    Catalyst would inline the parse into the filter and parse every payload
+    twice (and below a repartition, in fewer tasks).
+    """
+    parsed = F.struct(F.expr("try_parse_json(payload)").alias("v"))
+    return df.select("*", F.inline(F.array(parsed)))
+
+
 def with_status(df: DataFrame) -> DataFrame:
     """Add ``v`` (parsed payload), ``status`` and ``ts`` (BIGINT, clean lines).
 
@@ -55,8 +67,7 @@ def with_status(df: DataFrame) -> DataFrame:
     object), no_common (no object ``common``), no_ts (``ts`` absent, or neither
     a number nor a digit string), clean.
     """
-    v = F.expr("try_parse_json(payload)")
-    df = df.withColumn("v", v)
+    df = parse_payload(df)
     is_object = F.col("v").isNotNull() & F.col("payload").rlike(r"^\s*\{")
     common_schema = F.expr("schema_of_variant(try_variant_get(v, '$.common'))")
     ts_schema = F.expr("schema_of_variant(try_variant_get(v, '$.ts'))")

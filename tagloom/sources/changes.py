@@ -16,7 +16,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.sources.tables import read_table, stream_table
+from tagloom.sources.tables import read_table, spread_input, stream_table
 
 # Fields read from each table's row image.
 ROW_FIELDS: dict[str, tuple[str, ...]] = {
@@ -67,7 +67,7 @@ def read_changes(
 ) -> DataFrame:
     """The change stream as a batch table, optionally restricted to tables."""
     df = read_table(spark, folder, "db_changes")
-    return only_tables(df, tables)
+    return spread_input(only_tables(df, tables))
 
 
 def stream_changes(
