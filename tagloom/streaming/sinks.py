@@ -60,7 +60,13 @@ def append_once(
         stored = spark.read.format(fmt).load(path)
         if partition_cols:
             stored = stored.where(_touched_filter(batch, partition_cols))
-        new = batch.join(stored.select(*key_cols), list(key_cols), "left_anti")
+        stored = stored.select(*[F.col(k).alias(f"__stored_{k}") for k in key_cols])
+        # Null-safe key equality: a key part may be null (e.g. no element index).
+        cond = None
+        for k in key_cols:
+            term = batch[k].eqNullSafe(stored[f"__stored_{k}"])
+            cond = term if cond is None else cond & term
+        new = batch.join(stored, cond, "left_anti")
     writer = new.write.mode("append").format(fmt)
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
