@@ -633,3 +633,243 @@ def login_returning_users(folder, n=7):
                 per[d][1] += 1
             prev = d
     return [(d.isoformat(), a, b) for d, (a, b) in per.items()]
+
+
+# ---------------------------------------------------------------- more jobs
+
+def sku_orders(folder):
+    sku = {r["id"]: r for r in rows(folder, "sku_info")}
+    spu = {r["id"]: r["spu_name"] for r in rows(folder, "spu_info")}
+    tm = {r["id"]: r["tm_name"] for r in rows(folder, "base_trademark")}
+    c1 = {r["id"]: r["name"] for r in rows(folder, "base_category1")}
+    c2 = {r["id"]: (r["name"], r["category1_id"]) for r in rows(folder, "base_category2")}
+    c3 = {r["id"]: (r["name"], r["category2_id"]) for r in rows(folder, "base_category3")}
+    groups = {}
+    for e, i in table_changes(folder, "order_detail", ops=("c",)):
+        if text(i.get("sku_id")) in (None, ""):
+            continue
+        key = (window_texts(e["ts_ms"]), int(i["sku_id"]))
+        g = groups.setdefault(key, [None, None, None, None])
+        price, num = money(i.get("order_price")), i.get("sku_num")
+        orig = price * int(num) if price is not None and num is not None else None
+        for k, v in enumerate([orig, money(i.get("split_activity_amount")),
+                               money(i.get("split_coupon_amount")),
+                               money(i.get("split_total_amount"))]):
+            if v is not None:
+                g[k] = (g[k] or 0) + v
+    out = []
+    for (w, sku_id), sums in groups.items():
+        s = sku.get(sku_id) or {}
+        c3id = s.get("category3_id")
+        c3n, c2id = c3.get(c3id, (None, None))
+        c2n, c1id = c2.get(c2id, (None, None))
+        out.append((*w, sku_id, s.get("sku_name"), s.get("spu_id"), spu.get(s.get("spu_id")),
+                    s.get("tm_id"), tm.get(s.get("tm_id")), c1id, c1.get(c1id), c2id, c2n,
+                    c3id, c3n, *sums))
+    return out
+
+
+def comment_order_join(folder, lo=0, hi=7 * 86_400_000):
+    orders = defaultdict(list)
+    for e, i in table_changes(folder, "order_info"):
+        orders[text(i["id"])].append((e, i))
+    out = []
+    for e, c in table_changes(folder, "comment_info"):
+        for oe, o in orders.get(text(c.get("order_id")), []):
+            if e["ts_ms"] - hi <= oe["ts_ms"] <= e["ts_ms"] - lo:
+                out.append((text(c["id"]), text(c.get("user_id")), text(c.get("sku_id")),
+                            text(c.get("order_id")), text(c.get("appraise")),
+                            text(c.get("comment_txt")), e["ts_ms"], text(o["id"]),
+                            text(o.get("user_id")), text(o.get("province_id")),
+                            text(o.get("order_status")), money(o.get("total_amount")),
+                            int(o["create_time"]) if o.get("create_time") is not None else None,
+                            oe["ts_ms"]))
+    return out
+
+
+def lexicon_flags(folder, words=("垃圾", "假货", "骗子", "差评")):
+    import unicodedata
+
+    def fold(s):
+        s = unicodedata.normalize("NFKC", s)
+        return "".join(ch.lower() if "LATIN" in unicodedata.name(ch, "") else ch for ch in s)
+    out = []
+    for e, c in table_changes(folder, "comment_info", key=None):
+        t = c.get("comment_txt")
+        if t is None:
+            continue
+        ft = fold(text(t))
+        for w in dict.fromkeys(words):
+            if fold(w) and fold(w) in ft:
+                out.append((e["change_seq"], text(c.get("id")), w))
+    return out
+
+
+def current_rows(folder, table, key="id"):
+    best = {}
+    for r in rows(folder, "db_changes"):
+        if (r["source"] or {}).get("table") != table:
+            continue
+        img = obj(r["before"] if r["op"] == "d" else r["after"])
+        if img is None or text(img.get(key)) in (None, ""):
+            continue
+        k = text(img[key])
+        order = (r["ts_ms"], r["change_seq"])
+        if k not in best or order > best[k][0]:
+            best[k] = (order, r)
+    return {k: obj(r["after"]) for k, (_o, r) in best.items() if r["op"] != "d"}
+
+
+def dimension_enrich(folder):
+    import hashlib
+    prov = {r["id"]: r["name"] for r in rows(folder, "base_province")}
+    dic = {r["row_key"]: r["dic_name"] for r in rows(folder, "base_dic")}
+
+    def name(code):
+        return None if code is None else dic.get(hashlib.md5(code.encode()).hexdigest())
+    out = []
+    for _k, o in current_rows(folder, "order_info").items():
+        pid = o.get("province_id")
+        pid = int(pid) if pid is not None else None
+        st, pw = text(o.get("order_status")), text(o.get("payment_way"))
+        out.append((text(o["id"]), text(o.get("user_id")), pid, prov.get(pid), st, name(st),
+                    pw, name(pw)))
+    return out
+
+
+def user_demographics(folder):
+    out = []
+    for k, u in current_rows(folder, "user_info").items():
+        g = text(u.get("gender"))
+        out.append((k, "home" if g is None else g, *demographics(u.get("birthday"))))
+    return out
+
+
+ALT_BRAND = {"苹果12233": [0.9, 0.7, 0.5, 0.3, 0.2, 0.1], "香奈儿": [0.2, 0.4, 0.6, 0.7, 0.8, 0.8],
+             "联想": [0.1, 0.2, 0.4, 0.6, 0.8, 0.7], "Redmi165165651": [0.8, 0.6, 0.4, 0.3, 0.2, 0.1],
+             "金沙河": [0.4, 0.5, 0.6, 0.7, 0.8, 0.7]}
+
+
+def alternate_scores(folder, theme="家庭与育儿"):
+    lookup = snapshot_catalog(folder)
+    out = []
+    for lid, (_k, _he, _hi, _le, li) in first_pairs(folder).items():
+        amt = money(li.get("split_total_amount"))
+        a = amt if amt is not None else Decimal(0)
+        band = "低价商品" if 0 <= a <= 1000 else ("中价商品" if 1000 < a <= 4000 else "高价商品")
+        tm_name = lookup(text(li.get("sku_id")))[2]
+        cat = score(SEARCH[theme], 0.3) if theme in SEARCH and theme != "健康与养生" else (
+            Decimal("0.000"),) * 6
+        brand = score(ALT_BRAND[tm_name], 0.2) if tm_name in ALT_BRAND else (Decimal("0.000"),) * 6
+        out.append((lid, amt, tm_name, theme, *score(AMOUNT[band], 0.15), *cat, *brand))
+    return out
+
+
+def spu_catalog(folder):
+    sku = {r["id"]: r for r in rows(folder, "sku_info")}
+    spu = {r["id"]: r for r in rows(folder, "spu_info")}
+    tm = {r["id"]: r["tm_name"] for r in rows(folder, "base_trademark")}
+    base = snapshot_catalog(folder)
+    c1 = {r["id"]: r["name"] for r in rows(folder, "base_category1")}
+    c2 = {r["id"]: r["category1_id"] for r in rows(folder, "base_category2")}
+    c3 = {r["id"]: r["category2_id"] for r in rows(folder, "base_category3")}
+    del base
+
+    def lookup(sku_id):
+        try:
+            s = sku.get(int(sku_id))
+        except (TypeError, ValueError):
+            s = None
+        p = spu.get(s["spu_id"]) if s else None
+        if p is None or p["tm_id"] not in tm:
+            return None, None, None, None
+        c2id = c3.get(p["category3_id"])
+        c1id = c2.get(c2id)
+        b1 = c1.get(c1id) if (p["category3_id"] in c3 and c2id in c2) else None
+        return text(p["tm_id"]), text(p["category3_id"]), tm[p["tm_id"]], b1
+    return lookup
+
+
+def behaviour_records(folder):
+    pages = page_scores(folder)
+    by_uid = defaultdict(list)
+    for p in pages:
+        by_uid[p[0]].append(p)
+    out = []
+    for e, h in table_changes(folder, "order_info"):
+        for p in by_uid.get(text(h.get("user_id")), []):
+            if abs(p[-1] - e["ts_ms"]) <= 2 * 86_400_000:
+                out.append((text(h["id"]), text(h.get("user_id")), money(h.get("total_amount")),
+                            int(h["create_time"]) if h.get("create_time") is not None else None,
+                            e["ts_ms"], p[3], p[4], p[2], p[5], p[6], p[7], p[-1]))
+    return out
+
+
+def band_confusion(folder):
+    latest = {uid: level for uid, level, _ts in latest_labels(folder)}
+    counts = defaultdict(int)
+    for uid, _g, _bd, age, _dec, _z in user_demographics(folder):
+        if age is None:
+            continue
+        band = ("under_18" if age < 18 else "18_24" if age <= 24 else "25_29" if age <= 29
+                else "30_34" if age <= 34 else "35_39" if age <= 39 else "40_49" if age <= 49
+                else "50")
+        counts[(band, latest.get(uid, "none"))] += 1
+    return [(a, b, n) for (a, b), n in counts.items()]
+
+
+def band_joined_orders(folder):
+    c1 = {r["id"]: r["name"] for r in rows(folder, "base_category1")}
+    c2 = {r["id"]: r["category1_id"] for r in rows(folder, "base_category2")}
+    c3 = {r["id"]: r["category2_id"] for r in rows(folder, "base_category3")}
+    skus = defaultdict(list)
+    for e, i in table_changes(folder, "sku_info"):
+        skus[text(i["id"])].append((e["ts_ms"], i))
+    brands = defaultdict(list)
+    for e, i in table_changes(folder, "base_trademark"):
+        brands[text(i["id"])].append((e["ts_ms"], i))
+    heads = defaultdict(list)
+    for e, i in table_changes(folder, "order_info"):
+        heads[text(i["id"])].append((e, i))
+    out = []
+    for le, li in table_changes(folder, "order_detail"):
+        for he, hi in heads.get(text(li.get("order_id")), []):
+            if abs(he["ts_ms"] - le["ts_ms"]) > 120_000:
+                continue
+            t1 = max(he["ts_ms"], le["ts_ms"])
+            for sts, s in skus.get(text(li.get("sku_id")), []):
+                if abs(sts - t1) > 120_000:
+                    continue
+                t2 = max(t1, sts)
+                for bts, b in brands.get(text(s.get("tm_id")), []):
+                    if abs(bts - t2) > 120_000:
+                        continue
+                    c3id = s.get("category3_id")
+                    c3id_i = int(c3id) if c3id is not None else None
+                    c2id = c3.get(c3id_i)
+                    c1id = c2.get(c2id)
+                    b1 = c1.get(c1id) if (c3id_i in c3 and c2id in c2) else None
+                    cat = lambda _sid, s=s, b=b, b1=b1: (
+                        text(s.get("tm_id")), text(s.get("category3_id")),
+                        text(b.get("tm_name")), b1)
+                    row = _score_row(he, hi, le, li, cat)
+                    out.append(row)
+    return out
+
+
+def _score_row(he, hi, le, li, catalog, mode="standard", price_field="original_total_amount"):
+    tm_id, c3id, tm_name, b1 = catalog(text(li.get("sku_id")))
+    ct = hi.get("create_time")
+    ct = int(ct) if ct is not None else None
+    period = slot(local_hour(ct)) if ct is not None else None
+    pr = price_range(money(hi.get(price_field)), mode)
+    return (
+        text(hi["id"]), text(hi.get("user_id")), money(hi.get("total_amount")),
+        money(hi.get("original_total_amount")), ct,
+        local_date(ct).isoformat() if ct is not None else None, pr, period, he["ts_ms"],
+        text(li["id"]), text(li.get("sku_id")), text(li.get("sku_name")), tm_id, tm_name, c3id, b1,
+        *(score(TIME[period], 0.10) if period else (None,) * 6),
+        *(score(AMOUNT[pr], 0.15) if pr else (None,) * 6),
+        *named_scores(tm_name, BRAND, BRAND_OTHER, 0.20),
+        *named_scores(b1, CATEGORY, CATEGORY_OTHER, 0.30),
+    )

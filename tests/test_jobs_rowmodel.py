@@ -91,3 +91,73 @@ def test_version_dedupe_passes_each_new_maximum(spark, folder):
             want.add(e["change_seq"])
             best[uid] = max(best.get(uid, e["ts_ms"]), e["ts_ms"])
     assert got == want
+
+
+def test_sku_orders(spark, folder):
+    from tagloom.plans import trade
+    check(trade.sku_orders(spark, folder), rowmodel.sku_orders(folder))
+
+
+def test_comment_order_join(spark, folder):
+    from tagloom.plans import comments
+    check(comments.comment_order_join(spark, folder), rowmodel.comment_order_join(folder))
+
+
+def test_lexicon_flags(spark, folder):
+    from tagloom.plans import comments
+    check(comments.lexicon_flags(spark, folder), rowmodel.lexicon_flags(folder))
+
+
+def test_dimension_enrich(spark, folder):
+    check(dimensions.dimension_enrich(spark, folder), rowmodel.dimension_enrich(folder))
+
+
+def test_user_demographics_table(spark, folder):
+    check(profiles.user_demographics_table(spark, folder), rowmodel.user_demographics(folder))
+
+
+def test_alternate_order_score(spark, folder):
+    check(orders.alternate_order_score(spark, folder), rowmodel.alternate_scores(folder))
+
+
+def test_combined_label_build(spark, folder):
+    want = rowmodel.order_scores(folder, catalog=rowmodel.spu_catalog(folder), mode="strict",
+                                 price_field="total_amount")
+    check(orders.combined_order_scores(spark, folder), want)
+
+
+def test_order_behaviour_wide(spark, folder):
+    check(labels.order_behaviour_wide(spark, folder), rowmodel.behaviour_records(folder))
+
+
+def test_age_band_confusion(spark, folder):
+    check(labels.age_band_confusion(spark, folder), rowmodel.band_confusion(folder))
+
+
+def test_order_score_band_joined(spark, folder):
+    check(orders.order_score_band_joined(spark, folder), rowmodel.band_joined_orders(folder))
+
+
+def test_dimension_read(spark, folder):
+    want_ids = set()
+    for _e, i in rowmodel.table_changes(folder, "order_detail", key=None):
+        try:
+            want_ids.add(int(i.get("sku_id")))
+        except (TypeError, ValueError):
+            pass
+    want = [r for r in rowmodel.dimension_upsert(folder) if r[0] in want_ids]
+    check(dimensions.dimension_read(spark, folder), want)
+
+
+def test_order_line_dedupe(spark, folder):
+    lines = rowmodel.table_changes(folder, "order_detail")
+    best, want = {}, []
+    for e, i in sorted(lines, key=lambda x: x[0]["change_seq"]):
+        ct = i.get("create_time")
+        if ct is None:
+            continue
+        lid, ct = rowmodel.text(i["id"]), int(ct)
+        if lid not in best or ct > best[lid]:
+            want.append((lid, e["change_seq"], ct, e["ts_ms"]))
+            best[lid] = max(best.get(lid, ct), ct)
+    check(cdc.order_line_dedupe(spark, folder), want)
