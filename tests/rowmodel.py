@@ -849,9 +849,9 @@ def band_joined_orders(folder):
                     c2id = c3.get(c3id_i)
                     c1id = c2.get(c2id)
                     b1 = c1.get(c1id) if (c3id_i in c3 and c2id in c2) else None
-                    cat = lambda _sid, s=s, b=b, b1=b1: (
-                        text(s.get("tm_id")), text(s.get("category3_id")),
-                        text(b.get("tm_name")), b1)
+                    def cat(_sid, s=s, b=b, b1=b1):
+                        return (text(s.get("tm_id")), text(s.get("category3_id")),
+                                text(b.get("tm_name")), b1)
                     row = _score_row(he, hi, le, li, cat)
                     out.append(row)
     return out

@@ -69,7 +69,9 @@ def test_unknown_and_null_names(spark):
 
 
 def test_fusion_ties_go_to_youngest(spark):
-    arr = lambda xs: F.array(*[F.lit(x) for x in xs])
+    def arr(xs):
+        return F.array(*[F.lit(x) for x in xs])
+
     df = spark.range(1)
     # Four sample factors, no time score: sums .325 .37 .415 .48 .515 .42 -> 40_49.
     sample = [arr([70, 60, 50, 40, 30, 20]), arr([15, 30, 45, 60, 75, 90]),
