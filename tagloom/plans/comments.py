@@ -20,8 +20,8 @@ DEFAULT_WORDS = ["垃圾", "假货", "骗子", "差评"]
 
 def comment_rows(envelopes: DataFrame, key: str | None = "id") -> DataFrame:
     """Comment changes (r/c/u, parsable after), once per change."""
-    c = unique_changes(table_rows(envelopes, "comment_info", key=key))
-    return c.select(
+    c = table_rows(envelopes, "comment_info", key=key)
+    return unique_changes(c.select(
         "change_seq",
         F.col("img.id").alias("id"),
         F.col("img.user_id").alias("user_id"),
@@ -30,7 +30,7 @@ def comment_rows(envelopes: DataFrame, key: str | None = "id") -> DataFrame:
         F.col("img.appraise").alias("appraise"),
         F.col("img.comment_txt").alias("comment_txt"),
         F.col("ts_ms"),
-    )
+    ))
 
 
 def comments_with_orders(

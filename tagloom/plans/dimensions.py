@@ -135,17 +135,17 @@ def routed_fact_cells(envelopes: DataFrame, rules: DataFrame) -> DataFrame:
         F.try_element_at(type_op, F.col("source_type")).alias("__op"),
         "sink_table", "columns",
     ).where(F.col("__op").isNotNull())
-    matched = (
-        unique_changes(envelopes.where(F.col("op").isin(list(_SOURCE_TYPE_OPS.values()))))
+    matched = unique_changes(
+        envelopes.where(F.col("op").isin(list(_SOURCE_TYPE_OPS.values())))
         .join(
             fact_rules,
             (F.col("source.table") == F.col("__table")) & (F.col("op") == F.col("__op")),
             "inner",
         )
-        .select("sink_table", "change_seq", "columns",
-                F.from_json(F.col("after"), "map<string,string>").alias("img"))
-        .where(F.col("img").isNotNull())
-    )
+        .select("sink_table", "change_seq", "columns", "after")
+    ).select("sink_table", "change_seq", "columns",
+             F.from_json(F.col("after"), "map<string,string>").alias("img")).where(
+        F.col("img").isNotNull())
     return matched.select(
         "sink_table", "change_seq", F.explode("columns").alias("column_name"), "img"
     ).select(
@@ -241,7 +241,8 @@ def dictionary_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each comment change with the dictionary name of its appraisal code."""
     comments = unique_changes(
         table_rows(read_changes(spark, folder, ["comment_info"]), "comment_info", key=None)
-    ).select("change_seq", F.col("img.id").alias("id"), F.col("img.appraise").alias("appraise"))
+        .select("change_seq", F.col("img.id").alias("id"),
+                F.col("img.appraise").alias("appraise")))
     return appraisal_names(comments, read_table(spark, folder, "base_dic"))
 
 

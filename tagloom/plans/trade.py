@@ -89,14 +89,15 @@ def sku_order_totals(
     lines = table_rows(envelopes, "order_detail", ops=("c",), key="id").where(
         F.col("img.sku_id").isNotNull() & (F.col("img.sku_id") != "")
     )
-    lines = unique_changes(lines).select(
+    lines = unique_changes(lines.select(
+        "change_seq",
         window_start_ms(F.col("ts_ms"), length, offset_hours).alias("w"),
         F.col("img.sku_id").try_cast("bigint").alias("sku_id"),
         (money(F.col("img.order_price")) * F.col("img.sku_num").try_cast("bigint")).alias("orig"),
         money(F.col("img.split_activity_amount")).alias("act"),
         money(F.col("img.split_coupon_amount")).alias("cou"),
         money(F.col("img.split_total_amount")).alias("tot"),
-    )
+    ))
     totals = lines.groupBy("w", "sku_id").agg(
         F.sum("orig").cast(AMOUNT_TYPE).alias("original_amount"),
         F.sum("act").cast(AMOUNT_TYPE).alias("activity_reduce_amount"),

@@ -88,8 +88,14 @@ def only_tables(df: DataFrame, tables: Iterable[str] | None) -> DataFrame:
 
 
 def unique_changes(df: DataFrame) -> DataFrame:
-    """Envelopes sharing a ``change_seq`` are redeliveries of one change."""
-    return df.dropDuplicates(["change_seq"])
+    """One row per change: envelopes sharing a ``change_seq`` are redeliveries.
+
+    ``df`` must carry ``change_seq`` and only values derived from the
+    envelope; copies then agree in every column, so distinct rows are
+    distinct changes.  Applied after projecting to the needed columns, the
+    hash aggregation keys on those few columns instead of whole envelopes.
+    """
+    return df.distinct()
 
 
 def image_schema(fields: Sequence[str]) -> str:
