@@ -26,7 +26,7 @@ def load_order_scores(
     spark: SparkSession,
     folder: str,
     work_dir: str | None = None,
-    landed_files: int = 4,
+    landed_files: int = 2,
 ) -> DataFrame:
     """Land the order scores as files, stream them into the warehouse table
     one file per micro-batch, and return the table's rows.

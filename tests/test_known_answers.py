@@ -149,7 +149,8 @@ def test_bloom_filter_parameters_and_guarantees(spark):
     assert bloom_parameters(100_000, 0.01) == (958506, 7)
     keys = spark.createDataFrame([("u", f"u_{i}", i) for i in range(2000)] + [("w", "w_1", 1)],
                                  "g string, key string, o int")
-    passed = bloom_dedupe(keys, "g", "key", ["o"], expected=2000, fp_rate=0.01)
+    passed = keys.join(bloom_dedupe(keys, "g", "key", "o", expected=2000, fp_rate=0.01),
+                       ["g", "o"], "left_semi")
     got = passed.collect()
     assert len({(r.g, r.key) for r in got}) == len(got)
     assert sum(1 for r in got if r.g == "u") >= 2000 * (1 - 2 * 0.01)
