@@ -109,3 +109,44 @@ def test_warehouse_append_exactly_once(spark, small_dir, scratch_dir):
     q.awaitTermination()
     again = spark.read.parquet(f"{scratch_dir}/wh/warehouse").select(*WAREHOUSE_COLUMNS)
     assert bag(again.collect()) == bag(rows)
+
+
+def _staged_stream(spark, small_dir, scratch_dir, table, order_col, run, parts=3):
+    """Run ``run(live_folder)`` after publishing each staged part: a stop and a
+    restart from the same checkpoint between parts."""
+    staged = stage_in_parts(spark, small_dir, table, scratch_dir, order_col, parts)
+    live = f"{scratch_dir}/live"
+    for p in staged:
+        move_part(spark, p, live, table)
+        run(live).awaitTermination()
+    return live
+
+
+def test_profile_stream_matches_batch(spark, small_dir, scratch_dir):
+    from tagloom.plans import profiles
+    from tagloom.streaming import incremental
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    _staged_stream(spark, small_dir, scratch_dir, "db_changes", "ts_ms",
+                   lambda live: incremental.run_user_profile_build(spark, live, out, ckpt))
+    got = incremental.read_profiles(spark, out)
+    assert bag(got.collect()) == bag(profiles.user_profile_build(spark, small_dir).collect())
+
+
+def test_order_stream_matches_batch(spark, small_dir, scratch_dir):
+    from tagloom.plans import orders
+    from tagloom.streaming import incremental
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    _staged_stream(spark, small_dir, scratch_dir, "db_changes", "change_seq",
+                   lambda live: incremental.run_order_pairs(spark, live, out, ckpt))
+    got = incremental.read_order_scores(spark, small_dir, out)
+    assert bag(got.collect()) == bag(orders.order_score_build(spark, small_dir).collect())
+
+
+def test_page_stream_matches_batch(spark, small_dir, scratch_dir):
+    from tagloom.plans import page_scores
+    from tagloom.streaming import incremental
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    _staged_stream(spark, small_dir, scratch_dir, "app_log", "log_offset",
+                   lambda live: incremental.run_page_score_build(spark, live, out, ckpt))
+    got = incremental.read_page_scores(spark, small_dir, out)
+    assert bag(got.collect()) == bag(page_scores.page_score_build(spark, small_dir).collect())
