@@ -93,19 +93,35 @@ def new_maxima(
     key: str,
     arrival_cols: Sequence[str],
     value_col: str,
+    bucket_col: str | None = None,
 ) -> DataFrame:
-    """Rows whose value is strictly above every earlier-arriving value of the key."""
-    w = (
-        Window.partitionBy(key)
-        .orderBy(*[F.col(c) for c in arrival_cols])
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    prev = F.max(F.col(value_col)).over(w)
-    return (
-        df.withColumn("__prev_max", prev)
-        .where(F.col("__prev_max").isNull() | (F.col(value_col) > F.col("__prev_max")))
-        .drop("__prev_max")
-    )
+    """Rows whose value is strictly above every earlier-arriving value of the key.
+
+    Without ``bucket_col`` the running maximum is a window over the key, so a
+    key's rows meet in one task.  With ``bucket_col`` (a coarse, arrival-
+    ordered bucket such as a range of sequence numbers) the window runs per
+    (key, bucket), and the maximum of all earlier buckets comes from a
+    per-bucket summary -- a hot key is then spread over its buckets.
+    """
+    order = [F.col(c) for c in arrival_cols]
+    if bucket_col is None:
+        w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        prev = F.max(F.col(value_col)).over(w)
+        return (
+            df.withColumn("__prev_max", prev)
+            .where(F.col("__prev_max").isNull() | (F.col(value_col) > F.col("__prev_max")))
+            .drop("__prev_max")
+        )
+    within = Window.partitionBy(key, bucket_col).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    rows = df.withColumn("__prev_in", F.max(F.col(value_col)).over(within))
+    summary = df.groupBy(key, bucket_col).agg(F.max(value_col).alias("__bmax"))
+    before = Window.partitionBy(key).orderBy(bucket_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    summary = summary.select(key, bucket_col, F.max("__bmax").over(before).alias("__prev_b"))
+    joined = rows.join(summary, [key, bucket_col], "left")
+    prev = F.greatest(F.col("__prev_in"), F.col("__prev_b"))
+    return joined.where(prev.isNull() | (F.col(value_col) > prev)).drop("__prev_in", "__prev_b")
 
 
 def next_in_key(
@@ -114,7 +130,25 @@ def next_in_key(
     order_cols: Sequence[str],
     value_col: str,
     alias: str,
+    bucket_col: str | None = None,
 ) -> DataFrame:
-    """Add ``alias`` = ``value_col`` of the next row of the same key."""
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order_cols])
-    return df.withColumn(alias, F.lead(F.col(value_col)).over(w))
+    """Add ``alias`` = ``value_col`` of the next row of the same key.
+
+    With ``bucket_col`` (coarse and monotone in the order, e.g. the day of a
+    time) the next row is looked up inside (key, bucket); the last row of a
+    bucket takes the first row of the key's next non-empty bucket, found on a
+    per-bucket summary.  A hot key is then spread over its buckets.
+    """
+    order = [F.col(c) for c in order_cols]
+    if bucket_col is None:
+        w = Window.partitionBy(key).orderBy(*order)
+        return df.withColumn(alias, F.lead(F.col(value_col)).over(w))
+    w = Window.partitionBy(key, bucket_col).orderBy(*order)
+    rows = df.withColumn("__next_in", F.lead(F.col(value_col)).over(w))
+    first = df.groupBy(key, bucket_col).agg(
+        F.min_by(F.col(value_col), F.struct(*order)).alias("__first"))
+    nxt = Window.partitionBy(key).orderBy(bucket_col)
+    first = first.select(key, bucket_col, F.lead("__first").over(nxt).alias("__next_b"))
+    joined = rows.join(first, [key, bucket_col], "left")
+    return joined.withColumn(alias, F.coalesce(F.col("__next_in"), F.col("__next_b"))).drop(
+        "__next_in", "__next_b")

@@ -182,3 +182,21 @@ def test_band_weight_fit_held_out_accuracy(spark):
     pred = predict_bands(held, weights).join(bands, "uid")
     acc = pred.where(F.col("predicted_band") == F.col("true_band")).count() / pred.count()
     assert acc > 0.8
+
+
+def test_bucketed_running_steps_equal_plain(spark):
+    """The bucketed forms (a busy key split over buckets) give the plain results."""
+    import random
+
+    from tagloom.operators.keyed import next_in_key
+
+    rng = random.Random(3)
+    rows = [("hot" if i % 3 else f"k{i % 7}", i, rng.randint(0, 50)) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, seq int, v int").withColumn(
+        "b", F.floor(F.col("seq") / 37))
+    plain = {r.seq for r in new_maxima(df, "k", ["seq"], "v").collect()}
+    split = {r.seq for r in new_maxima(df, "k", ["seq"], "v", bucket_col="b").collect()}
+    assert plain == split
+    a = {(r.seq, r.nxt) for r in next_in_key(df, "k", ["seq"], "seq", "nxt").collect()}
+    b = {(r.seq, r.nxt) for r in next_in_key(df, "k", ["seq"], "seq", "nxt", "b").collect()}
+    assert a == b
