@@ -150,3 +150,18 @@ def test_page_stream_matches_batch(spark, small_dir, scratch_dir):
                    lambda live: incremental.run_page_score_build(spark, live, out, ckpt))
     got = incremental.read_page_scores(spark, small_dir, out)
     assert bag(got.collect()) == bag(page_scores.page_score_build(spark, small_dir).collect())
+
+
+def test_combined_stream_labels_match_batch(spark, small_dir, scratch_dir):
+    from tagloom.plans import labels
+    from tagloom.streaming import incremental
+    live, out, ckpt = f"{scratch_dir}/live", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    for table, col in (("db_changes", "change_seq"), ("app_log", "log_offset")):
+        for p in stage_in_parts(spark, small_dir, table, scratch_dir, col, 2):
+            move_part(spark, p, live, table)
+    for q in incremental.run_combined_label_build(spark, live, out, ckpt):
+        q.awaitTermination()
+    got = incremental.read_user_labels(spark, small_dir, out)
+    assert bag(got.collect()) == bag(labels.user_label_build(spark, small_dir).collect())
+    latest = incremental.read_latest_labels(spark, small_dir, out)
+    assert bag(latest.collect()) == bag(labels.latest_user_label(spark, small_dir).collect())
