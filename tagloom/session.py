@@ -42,6 +42,26 @@ def build_session(
     return builder.getOrCreate()
 
 
+def cluster_conf(total_cores: int, input_bytes: int) -> dict[str, str]:
+    """Partition sizing for a cluster run.
+
+    Adaptive execution only merges small shuffle partitions (and splits
+    skewed ones), so the initial count must be large enough that a partition
+    of the biggest shuffle fits a task: about 128 MiB per partition of input,
+    and at least three waves of the cluster's cores.  Scans split files at
+    256 MiB.
+    """
+    target = 128 * 1024 * 1024
+    partitions = max(3 * total_cores, -(-input_bytes // target))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.files.maxPartitionBytes": str(2 * target),
+        "spark.default.parallelism": str(3 * total_cores),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
