@@ -114,3 +114,38 @@ def flag_words(comments: DataFrame, words: Sequence[str] = DEFAULT_WORDS) -> Dat
 def lexicon_flags(spark: SparkSession, folder: str) -> DataFrame:
     comments = comment_rows(read_changes(spark, folder, ["comment_info"]), key=None)
     return flag_words(comments)
+
+
+# ---------------------------------------------------------------- DuckDB statements
+
+COMMENTS_WITH_ORDERS_SQL = """
+WITH c AS (
+  SELECT DISTINCT ON (change_seq) ts_ms, after FROM db_changes
+  WHERE source['table'] = 'comment_info' AND op IN ('r', 'c', 'u')
+    AND (CASE WHEN json_valid(after) THEN json_type(after) END) = 'OBJECT'
+), o AS (
+  SELECT DISTINCT ON (change_seq) ts_ms, after FROM db_changes
+  WHERE source['table'] = 'order_info' AND op IN ('r', 'c', 'u')
+    AND (CASE WHEN json_valid(after) THEN json_type(after) END) = 'OBJECT'
+)
+SELECT json_extract_string(c.after, '$.id') AS id,
+       json_extract_string(c.after, '$.user_id') AS user_id,
+       json_extract_string(c.after, '$.sku_id') AS sku_id,
+       json_extract_string(c.after, '$.order_id') AS order_id,
+       json_extract_string(c.after, '$.appraise') AS appraise,
+       json_extract_string(c.after, '$.comment_txt') AS comment_txt,
+       c.ts_ms,
+       json_extract_string(o.after, '$.id') AS info_id,
+       json_extract_string(o.after, '$.user_id') AS info_user_id,
+       json_extract_string(o.after, '$.province_id') AS info_province_id,
+       json_extract_string(o.after, '$.order_status') AS info_order_status,
+       TRY_CAST(json_extract_string(o.after, '$.total_amount') AS DECIMAL(16,2))
+         AS info_total_amount,
+       TRY_CAST(json_extract_string(o.after, '$.create_time') AS BIGINT) AS info_create_time,
+       o.ts_ms AS info_ts_ms
+FROM c JOIN o
+  ON json_extract_string(o.after, '$.id') = json_extract_string(c.after, '$.order_id')
+ AND o.ts_ms BETWEEN c.ts_ms - 604800000 AND c.ts_ms
+WHERE json_extract_string(c.after, '$.id') <> ''
+  AND json_extract_string(o.after, '$.id') <> ''
+"""

@@ -309,3 +309,30 @@ SELECT c.change_seq, c.id, c.appraise,
          AS appraise_name
 FROM c LEFT JOIN base_dic d ON d.row_key = md5(c.appraise)
 """
+
+ENRICHED_ORDERS_SQL = """
+WITH k AS (
+  SELECT op, change_seq, ts_ms, after, CASE WHEN op = 'd' THEN before ELSE after END AS img
+  FROM db_changes WHERE source['table'] = 'order_info'
+), p AS (
+  SELECT *, CASE WHEN (CASE WHEN json_valid(img) THEN json_type(img) END) = 'OBJECT'
+                 THEN json_extract_string(img, '$.id') END AS id
+  FROM k
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, change_seq DESC) AS rn
+  FROM p WHERE id IS NOT NULL AND id <> ''
+), o AS (
+  SELECT id, json_extract_string(after, '$.user_id') AS user_id,
+         TRY_CAST(json_extract_string(after, '$.province_id') AS BIGINT) AS province_id,
+         json_extract_string(after, '$.order_status') AS order_status,
+         json_extract_string(after, '$.payment_way') AS payment_way
+  FROM r WHERE rn = 1 AND op <> 'd'
+)
+SELECT o.id, o.user_id, o.province_id, p.name AS province_name,
+       o.order_status, s.dic_name AS order_status_name,
+       o.payment_way, w.dic_name AS payment_way_name
+FROM o
+LEFT JOIN base_province p ON p.id = o.province_id
+LEFT JOIN base_dic s ON s.row_key = md5(o.order_status)
+LEFT JOIN base_dic w ON w.row_key = md5(o.payment_way)
+"""

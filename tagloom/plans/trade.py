@@ -184,3 +184,38 @@ PROVINCE_AMOUNT_SQL = f"""
 SELECT province_name, CAST(sum(order_amount) AS DECIMAL(18,2)) AS order_amount
 FROM ({PROVINCE_ORDERS_SQL}) po GROUP BY province_name
 """
+
+SKU_ORDERS_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT ON (change_seq)
+         ((ts_ms + 28800000) // 86400000) * 86400000 AS w,
+         TRY_CAST(json_extract_string(after, '$.sku_id') AS BIGINT) AS sku_id,
+         TRY_CAST(json_extract_string(after, '$.order_price') AS DECIMAL(16,2))
+           * TRY_CAST(json_extract_string(after, '$.sku_num') AS BIGINT) AS orig,
+         TRY_CAST(json_extract_string(after, '$.split_activity_amount') AS DECIMAL(16,2)) AS act,
+         TRY_CAST(json_extract_string(after, '$.split_coupon_amount') AS DECIMAL(16,2)) AS cou,
+         TRY_CAST(json_extract_string(after, '$.split_total_amount') AS DECIMAL(16,2)) AS tot
+  FROM db_changes
+  WHERE source['table'] = 'order_detail' AND op = 'c'
+    AND (CASE WHEN json_valid(after) THEN json_type(after) END) = 'OBJECT'
+    AND json_extract_string(after, '$.id') <> ''
+    AND json_extract_string(after, '$.sku_id') <> ''
+), t AS (
+  SELECT w, sku_id, CAST(sum(orig) AS DECIMAL(18,2)) AS original_amount,
+         CAST(sum(act) AS DECIMAL(18,2)) AS activity_reduce_amount,
+         CAST(sum(cou) AS DECIMAL(18,2)) AS coupon_reduce_amount,
+         CAST(sum(tot) AS DECIMAL(18,2)) AS order_amount
+  FROM l GROUP BY w, sku_id
+)
+SELECT {_WINDOW_TEXTS}, t.sku_id, s.sku_name, s.spu_id, p.spu_name, s.tm_id, b.tm_name,
+       c2.category1_id, c1.name AS category1_name, c3.category2_id, c2.name AS category2_name,
+       s.category3_id, c3.name AS category3_name,
+       original_amount, activity_reduce_amount, coupon_reduce_amount, order_amount
+FROM t
+LEFT JOIN sku_info s ON s.id = t.sku_id
+LEFT JOIN spu_info p ON p.id = s.spu_id
+LEFT JOIN base_trademark b ON b.id = s.tm_id
+LEFT JOIN base_category3 c3 ON c3.id = s.category3_id
+LEFT JOIN base_category2 c2 ON c2.id = c3.category2_id
+LEFT JOIN base_category1 c1 ON c1.id = c2.category1_id
+"""
