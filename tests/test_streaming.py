@@ -165,3 +165,12 @@ def test_combined_stream_labels_match_batch(spark, small_dir, scratch_dir):
     assert bag(got.collect()) == bag(labels.user_label_build(spark, small_dir).collect())
     latest = incremental.read_latest_labels(spark, small_dir, out)
     assert bag(latest.collect()) == bag(labels.latest_user_label(spark, small_dir).collect())
+
+
+def test_user_version_stream_matches_batch(spark, small_dir, scratch_dir):
+    from tagloom.streaming import incremental
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    _staged_stream(spark, small_dir, scratch_dir, "db_changes", "ts_ms",
+                   lambda live: incremental.run_user_version_dedupe(spark, live, out, ckpt))
+    got = incremental.read_user_versions(spark, out)
+    assert bag(got.collect()) == bag(cdc.user_version_dedupe(spark, small_dir).collect())
