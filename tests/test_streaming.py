@@ -174,3 +174,13 @@ def test_user_version_stream_matches_batch(spark, small_dir, scratch_dir):
                    lambda live: incremental.run_user_version_dedupe(spark, live, out, ckpt))
     got = incremental.read_user_versions(spark, out)
     assert bag(got.collect()) == bag(cdc.user_version_dedupe(spark, small_dir).collect())
+
+
+def test_approximate_dedupe_stream_matches_batch(spark, small_dir, scratch_dir):
+    from tagloom.plans import page_scores
+    from tagloom.streaming import incremental
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    _staged_stream(spark, small_dir, scratch_dir, "app_log", "log_offset",
+                   lambda live: incremental.run_approximate_dedupe(spark, live, out, ckpt))
+    got = incremental.read_approximate_dedupe(spark, out)
+    assert bag(got.collect()) == bag(page_scores.approximate_dedupe(spark, small_dir).collect())
