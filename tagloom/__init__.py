@@ -14,7 +14,7 @@ Layout:
 * ``operators``  -- reusable relational building blocks (band joins, keyed
   folds, running state, Bloom-filter dedupe).
 * ``plans``      -- the jobs themselves, one function per output table.
-* ``streaming``  -- Structured Streaming drivers with checkpointed, replay-safe
+* ``streaming``  -- Structured Streaming jobs with checkpointed, replay-safe
   sinks.
 """
 
