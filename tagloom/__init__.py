@@ -12,7 +12,8 @@ Layout:
 * ``sources``    -- reading tables, change envelopes and app log lines; sinks.
 * ``functions``  -- column expressions: calendar, demographics, weights, scoring.
 * ``operators``  -- reusable relational building blocks (band joins, keyed
-  folds, running state, Bloom-filter dedupe).
+  folds and running steps, new-visitor repair, Bloom-filter dedupe,
+  dimension enrichment).
 * ``plans``      -- the jobs themselves, one function per output table.
 * ``streaming``  -- Structured Streaming jobs with checkpointed, replay-safe
   sinks.

@@ -15,7 +15,7 @@ from tagloom.functions.scoring import fuse_label, price_band, score_columns, sco
 from tagloom.operators.band_join import band_join
 from tagloom.operators.keyed import fold_upserts, new_maxima
 from tagloom.operators.visitor import repair_new_visitor
-from tagloom.plans.page_scores import bloom_dedupe, bloom_parameters
+from tagloom.operators.bloom import bloom_dedupe, bloom_parameters
 
 D = Decimal
 
