@@ -72,6 +72,11 @@ def dimension_read(spark: SparkSession, folder: str) -> DataFrame:
     return dim.join(ordered_sku_ids(changes), on="id", how="left_semi")
 
 
+def first_dimension_rows(dim: DataFrame, key: str, n: int) -> DataFrame:
+    """The ``n`` rows with the smallest keys (a keyed scan with a limit)."""
+    return dim.orderBy(key).limit(n)
+
+
 # ---------------------------------------------------------------- routing rules
 
 def _rule_columns(text: Column) -> Column:

@@ -67,3 +67,9 @@ def write_routed(df: DataFrame, topic_col: str, base: str, servers: str | None =
         records.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
     else:
         records.write.mode("append").partitionBy("topic").text(base)
+
+
+def print_stream(df: DataFrame, checkpoint: str, truncate: bool = False):
+    """Print each micro-batch of a streaming frame as JSON records (console sink)."""
+    return (to_records(df).writeStream.format("console").option("truncate", str(truncate).lower())
+            .option("checkpointLocation", checkpoint).start())
