@@ -7,7 +7,9 @@ milliseconds with an explicit UTC offset (see ``functions.calendar``).
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins with the
 # sizes seen at run time, coalesces small shuffle partitions and splits skewed
@@ -66,26 +68,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints and lineage cuts go below this folder, which on a
-    cluster must be shared storage visible to every executor.
+    cluster must be shared storage visible to every executor.  A session that
+    runs in one process may leave it unset and gets a temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage"
-        )
-    return root.rstrip("/")
-
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and context.master.startswith("local") and "cluster" not in context.master:
+            root = tempfile.mkdtemp(prefix="checkpoints-")
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir().rstrip("/")
 
-def cut_lineage(df):
-    """Materialise ``df`` and cut its lineage.
 
-    With a checkpoint folder configured the rows are written there (reliable
-    checkpoint, survives executor loss); otherwise they are persisted to
-    memory and disk, which Spark recomputes from lineage if an executor is
-    lost.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` below the checkpoint folder and go on from the files, which
+    outlive the executors that wrote them."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
