@@ -73,11 +73,11 @@ def measure(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
         "key", F.size("words").cast("long").alias("n_words"),
         F.length(F.regexp_replace("t", end, F.lit(""))).cast("long").alias("word_chars"),
         _count_of("t", SYMBOLS).alias("n_symbols"),
-        _count_of("t", "ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_upper"),
+        _count_of("t", "A-Z").alias("n_upper"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.array_sort(windows).alias("sorted"))
-    starts = F.array_sort(F.transform(F.filter("sorted", _has_equal_neighbour), lambda x: x["i"]))
+        F.sort_array(windows).alias("sorted"))
+    starts = F.sort_array(F.transform(F.filter("sorted", _has_equal_neighbour), lambda x: x["i"]))
     rows = rows.withColumn("starts", starts)
     covered = F.aggregate(
         "starts", F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).alias("last")),
@@ -88,7 +88,7 @@ def measure(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
 
 
 def _count_of(text: str, characters: str) -> Column:
-    return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", "")).cast("long")
 
 
 def _has_equal_neighbour(x: Column, i: Column) -> Column:
