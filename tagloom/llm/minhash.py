@@ -30,6 +30,7 @@ CIRCLE = 1 << 20     # places that shingles are scattered over
 # Each coordinate gives one bit.  Two sets of similarity 0.75 differ in 48 of
 # the 384 bits, give or take 6.5; over 81 different bits are 5 deviations away.
 MOST_BITS = 81
+FIRSTS = 4           # first documents of buckets that a document is compared with at first
 
 
 def shingle_set(text: str) -> np.ndarray:
@@ -117,7 +118,8 @@ def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     the documents that agree in one band, is linked in two steps that together
     compare all pairs that matter, but never list all pairs of a group:
 
-    1. every document is compared with the first of its bucket;
+    1. every document is compared with the first ones of its buckets, those
+       that it shares most buckets with;
     2. where a bucket still holds several components, the documents outside
        its largest one are compared with those of other components.
 
@@ -136,7 +138,10 @@ def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     texts = cut_lineage(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
                         .join(bits.select(F.col("node").alias("key")), "key", "left_semi").dropDuplicates(["key"]))
 
-    with_first = members.filter("first <> node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    shared = members.filter("first <> node").groupBy("node", "first").count()
+    closest = F.slice(F.sort_array(F.collect_list(F.struct("count", "first")), asc=False), 1, FIRSTS)
+    with_first = (shared.groupBy(F.col("node").alias("b")).agg(closest.alias("firsts"))
+                  .select("b", F.explode("firsts.first").alias("a")))
     with_first = (with_first.join(bits.select(F.col("node").alias("a"), F.col("bits").alias("bits_a")), "a")
                   .join(bits.select(F.col("node").alias("b"), F.col("bits").alias("bits_b")), "b")
                   .filter(_near("bits_a", "bits_b")).select("a", "b"))
