@@ -10,6 +10,7 @@ similarity of their full shingle sets is high enough.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,11 @@ PERCENT = 75         # least similarity of linked documents
 BANDS, ROWS = 64, 6
 COORDINATES = BANDS * ROWS
 CIRCLE = 1 << 20     # places that shingles are scattered over
-# Each coordinate gives one bit.  Two sets of similarity 0.75 differ in 48 of
-# the 384 bits, give or take 6.5; over 81 different bits are 5 deviations away.
-MOST_BITS = 81
-FIRSTS = 4           # first documents of buckets that a document is compared with at first
+# The four lowest bits of each coordinate estimate a similarity.  Two sets of
+# similarity 0.75 differ in 90 of the 384 coordinates, give or take 8.3; more
+# than 127 differences are 4.5 deviations away, as unlikely as a missed band.
+PLANES, MOST_DIFFERENT = 4, 127
+CENTRES = 4          # centres of buckets that a document is compared with at first
 
 
 def shingle_set(text: str) -> np.ndarray:
@@ -73,7 +75,7 @@ def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
             for column in least.reshape(BANDS, ROWS).T.astype(np.uint64):
                 bands = mix(bands * np.uint64(31) + column)
             return (len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), bands.view(np.int64),
-                    np.packbits(least & 1).view(np.int64))
+                    np.packbits(least >> np.arange(PLANES)[:, None] & 1).view(np.int64))
 
         return of
 
@@ -107,7 +109,12 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) ->
 def _near(x: str, y: str) -> Column:
     """Whether two signatures' bits leave the similarity possible."""
     words = COORDINATES // 64
-    return sum(F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))) for i in range(words)) <= MOST_BITS
+
+    def differ(i: int) -> Column:
+        planes = [F.get(x, F.lit(p * words + i)).bitwiseXOR(F.get(y, F.lit(p * words + i))) for p in range(PLANES)]
+        return F.bit_count(reduce(Column.bitwiseOR, planes))
+
+    return sum(map(differ, range(words))) <= MOST_DIFFERENT
 
 
 def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -118,8 +125,9 @@ def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     the documents that agree in one band, is linked in two steps that together
     compare all pairs that matter, but never list all pairs of a group:
 
-    1. every document is compared with the first ones of its buckets, those
-       that it shares most buckets with;
+    1. every document is compared with the centres of its buckets, those that
+       it shares most buckets with.  The centre of a bucket is the member whose
+       other buckets are fullest: the likely origin of a group of copies;
     2. where a bucket still holds several components, the documents outside
        its largest one are compared with those of other components.
 
@@ -132,20 +140,23 @@ def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     nodes = signed.join(sets, (signed["key"] == sets["node"]) & (signed["content"] == sets["content"])).select(
         "node", "bands", "bits").dropDuplicates(["node"])
     rows = nodes.select("node", F.explode("bands").alias("band"))
-    buckets = rows.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first <> last")
-    members = cut_lineage(rows.join(buckets.select("band", "first"), "band"))
+    buckets = rows.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
+    members = cut_lineage(rows.join(buckets, "band"))
     bits = cut_lineage(nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "bits"))
     texts = cut_lineage(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
                         .join(bits.select(F.col("node").alias("key")), "key", "left_semi").dropDuplicates(["key"]))
 
-    shared = members.filter("first <> node").groupBy("node", "first").count()
-    closest = F.slice(F.sort_array(F.collect_list(F.struct("count", "first")), asc=False), 1, FIRSTS)
-    with_first = (shared.groupBy(F.col("node").alias("b")).agg(closest.alias("firsts"))
-                  .select("b", F.explode("firsts.first").alias("a")))
-    with_first = (with_first.join(bits.select(F.col("node").alias("a"), F.col("bits").alias("bits_a")), "a")
+    weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    centres = members.join(weights, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("centre"))
+    shared = (members.join(centres, "band").select("node", F.col("centre.node").alias("centre"))
+              .filter("centre <> node").groupBy("node", "centre").count())
+    closest = F.slice(F.sort_array(F.collect_list(F.struct("count", "centre")), asc=False), 1, CENTRES)
+    tried = (shared.groupBy(F.col("node").alias("b")).agg(closest.alias("centres"))
+             .select("b", F.explode("centres.centre").alias("a")))
+    tried = (tried.join(bits.select(F.col("node").alias("a"), F.col("bits").alias("bits_a")), "a")
                   .join(bits.select(F.col("node").alias("b"), F.col("bits").alias("bits_b")), "b")
                   .filter(_near("bits_a", "bits_b")).select("a", "b"))
-    links = cut_lineage(similar_pairs(with_first, texts, percent))
+    links = cut_lineage(similar_pairs(tried, texts, percent))
     names = connected_components(links)
 
     named = members.join(names, "node", "left").select(
