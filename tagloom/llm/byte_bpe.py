@@ -24,7 +24,8 @@ from tagloom.sources.tables import read_table
 # The split pattern that belongs to the rank files: a token never crosses a match.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-_SEEN = 300_000
+_SEEN = 400_000
+HEAD = 6             # bytes of a piece's beginning that are looked up together
 
 
 class _Seen(dict):
@@ -46,7 +47,6 @@ class Vocabulary:
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
         self.ids = {t: i for i, t in enumerate(tokens)}
-        self.longest = max(map(len, tokens))
         self.parts = [(i, i) for i in range(len(tokens))]  # a single byte has no parts
         self.merged: dict[tuple[int, int], int] = {}
         self.borders = _Seen(lambda pair: self.may_follow(*pair))
@@ -93,13 +93,21 @@ class PrefixTable:
         self.vocabulary, self.data, self.last = vocabulary, b"", [-1]
         self.append(data)
 
+    def extended(self, more: bytes) -> PrefixTable:
+        """A new table for this one's bytes and ``more``."""
+        table = PrefixTable(self.vocabulary)
+        table.data, table.last = self.data, self.last.copy()
+        table.append(more)
+        return table
+
     def append(self, more: bytes) -> None:
         v, last = self.vocabulary, self.last
         done = len(self.data)
         self.data = data = self.data + more
         ids, borders = v.ids, v.borders
         for end in range(done + 1, len(data) + 1):
-            for start in range(max(0, end - v.longest), end):
+            # One token alone fits, so the search may begin with the shortest.
+            for start in range(end - 1, -1, -1):
                 token = ids.get(data[start:end])
                 if token is not None and (not start or borders[last[start], token]):
                     last.append(token)
@@ -131,7 +139,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text",
     def make():
         vocabulary = Vocabulary(tokens)
         split = regex.compile(SPLIT).findall
-        pieces = _Seen(lambda piece: PrefixTable(vocabulary, piece.encode()).ids())
+        # Many pieces begin alike; each beginning is worked out once.
+        heads = _Seen(lambda head: PrefixTable(vocabulary, head))
+
+        def ids(piece: str) -> tuple[int, ...]:
+            data = piece.encode()
+            return heads[data[:HEAD]].extended(data[HEAD:]).ids()
+
+        pieces = _Seen(ids)
         return lambda t: (list(chain.from_iterable(map(pieces.__getitem__, split(t)))),)
 
     return map_texts(docs, text, make, "ids array<int>", keep, result)
@@ -141,8 +156,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids",
            keep: list[str] | None = None, result: str = "result") -> DataFrame:
     """``keep`` and a struct ``result`` with the ``bytes`` that the ids stand for."""
     tokens = vocabulary.tokens
-    return map_texts(encoded, ids, lambda: lambda found: (b"".join(map(tokens.__getitem__, found)),),
-                     "bytes binary", keep, result)
+
+    def join(found) -> tuple[bytes]:
+        return (b"".join(map(tokens.__getitem__, found.tolist() if len(found) else ())),)
+
+    return map_texts(encoded, ids, lambda: join, "bytes binary", keep, result)
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

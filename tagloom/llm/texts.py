@@ -23,7 +23,8 @@ def map_texts(docs: DataFrame, text: str, make: Callable[[], Callable[[str], tup
     """The columns ``keep`` (default: all) and a struct ``result`` per row.
 
     ``make`` runs once per task and returns the function of one text, so
-    models are set up once.  A null text counts as empty.  Slices of 256 rows
+    models are set up once.  A null text counts as empty; an array comes as
+    a numpy array.  Slices of 256 rows
     bound what a task holds besides Spark's own batch.
     """
     keep = docs.columns if keep is None else keep
@@ -37,7 +38,9 @@ def map_texts(docs: DataFrame, text: str, make: Callable[[], Callable[[str], tup
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 part = whole.slice(at, 256)
-                rows = [of(t or "") for t in part.column(part.num_columns - 1).to_pylist()]
+                last = part.column(part.num_columns - 1)
+                values = last.to_numpy(False) if pa.types.is_list(last.type) else last.to_pylist()
+                rows = [of("" if t is None else t) for t in values]
                 columns = [pa.array(list(c), f.type) for c, f in zip(zip(*rows), arrow)]
                 out = pa.StructArray.from_arrays(columns, fields=list(arrow))
                 yield pa.RecordBatch.from_arrays(
