@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from tagloom.llm.texts import lower_ascii
 from tagloom.session import cut_lineage
@@ -211,26 +210,30 @@ def score_texts(docs: DataFrame, counts: DataFrame, pieces: Pieces, key: str = "
                 seen.update(zip(new, (model.log_probabilities(new) / np.log(10)).tolist()))
                 rows = []
                 for doc, words in zip(part.column(0).to_pylist(), texts):
-                    known, log_n, rest = 0, 0.0, []
+                    # The first entry holds what is known here.  Its key has a
+                    # blank, so it is no word, and it differs between texts.
+                    known, log_n, score, rest, times = 0, 0.0, 0.0, [b" %d " % len(rows) + str(doc).encode()], [0]
                     for w, n in words.items():
+                        score += n * seen[w]
                         c = log_common.get(w)
                         if c is None:
-                            rest.append((doc, w, n, 0, 0, 0.0, 0.0))
+                            rest.append(w)
+                            times.append(n)
                         else:
                             known, log_n = known + n, log_n + n * c
-                    # A key with a blank is no word and differs between texts.
-                    rows.append((doc, b" %d" % len(rows) + str(doc).encode(), 0, words.total(), known, log_n,
-                                 sum(n * seen[w] for w, n in words.items())))
-                    rows += rest
+                    rows.append((words.total(), known, log_n, score, rest, times))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(c), f.type) for c, f in zip(zip(*rows), out)], schema=pa.schema(out))
-
-    out = [pa.field("key", to_arrow_type(docs.schema[key].dataType)), pa.field("word", pa.binary()),
-           *(pa.field(n, pa.int64()) for n in ("times", "n_tokens", "n_known")),
-           pa.field("log_n", pa.float64()), pa.field("score", pa.float64())]
-    schema = (f"key {docs.schema[key].dataType.simpleString()}, word binary, times bigint, n_tokens bigint, "
-              "n_known bigint, log_n double, score double")
-    rest = docs.select(key, text).mapInArrow(run, schema).join(counts, "word", "left")
+                    [part.column(0), *(pa.array(list(c), kind) for c, kind in zip(zip(*rows), kinds))],
+                    names=["key", "n_tokens", "n_known", "log_n", "score", "word", "times"])
+
+    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
+    schema = (f"key {docs.schema[key].dataType.simpleString()}, n_tokens bigint, n_known bigint, log_n double, "
+              "score double, word array<binary>, times array<bigint>")
+    own = ["n_tokens", "n_known", "log_n", "score"]
+    rest = (docs.select(key, text).mapInArrow(run, schema)
+            .select("key", *own, F.posexplode(F.arrays_zip("word", "times")).alias("at", "w"))
+            .select("key", *(F.when(F.col("at") == 0, F.col(c)).otherwise(0).alias(c) for c in own), "w.word", "w.times")
+            .join(counts, "word", "left"))
     known = F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)
     all_words = float(np.log10(corpus + 0.5 * (distinct + 1)))
     return (rest.groupBy("key").agg(

@@ -69,8 +69,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     found = cut_lineage(map_texts(rows.filter("key is not null"), "text", lambda: hashes, "spans array<bigint>", ["key"])
                         .select("key", "result.spans"))
     places = found.select("key", F.posexplode("spans").alias("place", "span"))
-    first = (places.groupBy("span").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("n"))
-             .filter("n > 1").select("span", "first"))
+    # Written first, so that the join can split a span that very many texts share.
+    first = cut_lineage(places.groupBy("span").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("n"))
+                        .filter("n > 1").select("span", "first"))
     repeats = (places.join(first, "span").filter(F.struct("key", "place") != F.col("first"))
                .groupBy("key").agg(F.collect_set("place").alias("places")))
 
