@@ -44,7 +44,8 @@ def _fingerprints(sums: np.ndarray) -> np.ndarray:
 
 
 def _gate_places(shingles: np.ndarray, size: int) -> np.ndarray:
-    """Where a shingle of an item of ``size`` shingles stands in the gate."""
+    """Where a shingle of an item of ``size`` shingles stands in the gate; with
+    size 0, where it stands for items of any size."""
     return (mix(shingles + np.uint64(size)) >> np.uint64(40)).astype(np.int64)
 
 
@@ -55,7 +56,7 @@ def index_items(benchmark: DataFrame, item: str = "item_id", text: str = "text")
         s = text_shingles(t)
         if not len(s):
             return 0, 0, [], []
-        return len(s), int(_fingerprints(_votes(s).sum(axis=0)[None])[0]), s.view(np.int64), _gate_places(s, len(s))
+        return len(s), int(_fingerprints(_votes(s).sum(axis=0)[None])[0]), s.view(np.int64), np.concatenate((_gate_places(s, 0), _gate_places(s, len(s))))
 
     rows = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text"))
     return map_texts(rows, "text", lambda: of, "size int, fingerprint bigint, shingles array<bigint>, gate array<bigint>",
@@ -81,11 +82,14 @@ def window_finder(sizes: list[int], gate: np.ndarray) -> Callable[[str], tuple]:
     of this size need no fingerprint.
     """
     taken = np.unpackbits(gate, bitorder="little").astype(bool)
+    fewest = max(1, -(-min(sizes, default=1) * PERCENT // 100))
 
     def find(text: str) -> tuple:
         shingles = text_shingles(text)
         n, found = len(shingles), []
-        for size in sizes if n else []:
+        if np.count_nonzero(taken[_gate_places(shingles, 0)]) < fewest:
+            return [], [], [], []
+        for size in sizes:
             length, least = min(size, n), -(-size * PERCENT // 100)
             if length < least:
                 continue

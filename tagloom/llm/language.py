@@ -26,37 +26,48 @@ SAMPLE = 500         # texts of a language that its profile is learned from, abo
 UNKNOWN = "und"
 
 _LETTERS = regex.compile(r"\p{L}+")
-_SEEN_WORDS = 200_000
+_SEEN_WORDS, _SEEN_GRAMS = 200_000, 1_000_000
 
 
 def gram_counter() -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
     """A function of a text: hashes and counts of its n-grams.
 
     N-grams are taken word by word, each word once with its count, so a text
-    costs as much as its distinct words.  The table of words seen before only
-    saves time; it starts anew when it is full.
+    costs as much as its distinct words.  The tables of words and n-grams seen
+    before only save time; they start anew when they are full.
     """
-    seen: dict[str, np.ndarray] = {}
+    words_seen: dict[str, np.ndarray] = {}
+    numbers: dict[str, int] = {}
+    hashes = np.zeros(_SEEN_GRAMS, np.int64)
+
+    def number(gram: str) -> int:
+        n = numbers[gram] = len(numbers)
+        hashes[n] = xxhash.xxh3_64_intdigest(gram) - (1 << 63)
+        return n
 
     def grams(word: str) -> np.ndarray:
-        found = seen.get(word)
-        if found is None:
-            if len(seen) >= _SEEN_WORDS:
-                seen.clear()
-            w = f" {word} "
-            found = seen[word] = np.array(
-                [xxhash.xxh3_64_intdigest(w[i:i + n]) for n in range(1, LONGEST + 1)
-                 for i in range(len(w) - n + 1) if w[i:i + n] != " "], np.uint64).view(np.int64)
-        return found
+        w = f" {word} "
+        found = [w[i:i + n] for n in range(1, LONGEST + 1) for i in range(n == 1, len(w) - n + (n > 1))]
+        return np.array([numbers[g] if g in numbers else number(g) for g in found], np.int64)
 
     def count(text: str) -> tuple[np.ndarray, np.ndarray]:
         words = Counter(_LETTERS.findall(text.lower()))
         if not words:
             return np.empty(0, np.int64), np.empty(0, np.int64)
-        parts = [grams(w) for w in words]
-        times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(p) for p in parts])
-        keys, where = np.unique(np.concatenate(parts), return_inverse=True)
-        return keys, np.bincount(where, times).astype(np.int64)
+        if len(words_seen) > _SEEN_WORDS or len(numbers) + 3 * len(text) + 6 * len(words) > len(hashes):
+            words_seen.clear()
+            numbers.clear()
+            if 3 * len(text) + 6 * len(words) > len(hashes):
+                hashes.resize(3 * len(text) + 6 * len(words), refcheck=False)
+        parts = []
+        for w in words:
+            if w not in words_seen:
+                words_seen[w] = grams(w)
+            parts.append(words_seen[w])
+        times = np.repeat(np.fromiter(words.values(), np.float64, len(words)), np.fromiter(map(len, parts), np.int64, len(parts)))
+        counts = np.bincount(np.concatenate(parts), times, len(numbers))
+        here = np.flatnonzero(counts)
+        return hashes[here], counts[here].astype(np.int64)
 
     return count
 

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm.texts import lower_ascii
@@ -26,7 +26,6 @@ from tagloom.sources.tables import read_table
 PIECE_FILE = "piece_bpe_32k.model"
 COMMON = 500_000     # a word is common if it is at least one in so many of the corpus
 END = b""            # the token after the last word of a text
-_SEEN_WORDS = 400_000
 _START = b" "        # marks the start of a word, as no word has a blank
 _BASE, _SPREAD = np.uint64(0x100000001B3), 0x9E3779B97F4A7C15
 
@@ -107,7 +106,8 @@ class Pieces:
         total = np.full((width + longest, n), -np.inf)  # row longest + e: the first e bytes, less one row
         total[longest - 1] = 0.0
         for end in range(width):
-            paths = log_p[cells[end]] + total[end + longest - 1:(end - 1 if end else None):-1][:longest]
+            sizes = min(longest, end + 1)
+            paths = log_p[cells[end, :sizes]] + total[end + longest - sizes:end + longest][::-1]
             total[end + longest] = _log_sum(paths)
         return total[longest - 1:]
 
@@ -146,19 +146,23 @@ def _log_sum(x: np.ndarray) -> np.ndarray:
         return np.log(np.exp(x - safe).sum(axis=0)) + safe
 
 
-def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(word, n) over all whole texts, each of which ends in one END token."""
+def count_words(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
+    """(word, times, n) for every word of the whole texts, each of which ends in
+    one END token: how often it occurs, and how often where ``learn`` holds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n: Counter[bytes] = Counter()
-            for t in batch.column(0).to_pylist():
-                n.update(lower_ascii(t or "").split())
-                n[END] += 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(n), pa.binary()), pa.array(list(n.values()), pa.int64())], names=["word", "n"])
+            counts: tuple[Counter[bytes], ...] = Counter(), Counter()
+            for t, learned in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                counts[bool(learned)].update(lower_ascii(t or "").split())
+                counts[bool(learned)][END] += 1
+            for n, learned in zip(counts, (0, 1)):
+                times = np.fromiter(n.values(), np.int64, len(n))
+                yield pa.RecordBatch.from_arrays([pa.array(list(n), pa.binary()), pa.array(times), pa.array(times * learned)],
+                                                 names=["word", "times", "n"])
 
-    return docs.select(text).mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return (docs.select(text, learn).mapInArrow(run, "word binary, times bigint, n bigint")
+            .groupBy("word").agg(F.sum("times").alias("times"), F.sum("n").alias("n")))
 
 
 def fit(counts: DataFrame, pieces: Pieces) -> Pieces:
@@ -183,63 +187,72 @@ def fit(counts: DataFrame, pieces: Pieces) -> Pieces:
     return Pieces(names, np.log(total / total.sum()))
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, pieces: Pieces, key: str = "doc_id",
-                text: str = "text") -> DataFrame:
+def score_words(words: DataFrame, pieces: Pieces) -> DataFrame:
+    """The words with ``log_p``, the log10 probability of each over its lattice."""
+    names, log_p = pieces.pieces, pieces.log_p
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Pieces(names, log_p)
+        for batch in batches:
+            scores = model.log_probabilities(batch.column(0).to_pylist()) / np.log(10)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=["word", "times", "n", "log_p"])
+
+    return words.select("word", "times", "n").mapInArrow(run, "word binary, times bigint, n bigint, log_p double")
+
+
+def score_texts(docs: DataFrame, words: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: its tokens, those known from the corpus, the corpus size,
     and log10 probabilities by word counts (base_score) and by the lattice.
 
-    Counts of common words go to every task; there are at most COMMON of them,
-    as their counts add up to the corpus.  The other words of a text are joined
-    with the table of counts.  None of those is frequent, so no join key is hot.
+    ``words`` has every word of the texts, so each lattice is worked out once.
+    Common words go to every task; there are at most COMMON of them, as the
+    times of all words add up to the corpus.  The other words of a text are
+    joined, and none of those is frequent, so no join key is hot.  Rows with
+    equal keys count as one document.
     """
-    corpus, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = {bytes(w): n for w, n in counts.filter(F.col("n") * COMMON >= corpus).collect()}
-    names, log_p = pieces.pieces, pieces.log_p
+    total, corpus, distinct = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("times", "n")), F.count_if(F.col("n") > 0)).first()
+    common = {bytes(r["word"]): (r["n"], r["log_p"])
+              for r in words.filter(F.col("times") * COMMON >= total).collect()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Pieces(names, log_p)
-        log_common = {w: float(np.log10(n + 0.5)) for w, n in common.items()}
-        seen: dict[bytes, float] = {}
+        known_here = {w: (n > 0, float(np.log10(n + 0.5)), p) for w, (n, p) in common.items()}
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
-                part = whole.slice(at, 256)
-                texts = [Counter([*lower_ascii(t or "").split(), END]) for t in part.column(1).to_pylist()]
-                if len(seen) > _SEEN_WORDS:
-                    seen.clear()
-                new = list({w for words in texts for w in words if w not in seen})
-                seen.update(zip(new, (model.log_probabilities(new) / np.log(10)).tolist()))
-                rows = []
-                for doc, words in zip(part.column(0).to_pylist(), texts):
+                part, rows = whole.slice(at, 256), []
+                for doc, t in zip(*(c.to_pylist() for c in part.columns)):
+                    counts = Counter(lower_ascii(t or "").split())
+                    counts[END] += 1
                     # The first entry holds what is known here.  Its key has a
                     # blank, so it is no word, and it differs between texts.
                     known, log_n, score, rest, times = 0, 0.0, 0.0, [b" %d " % len(rows) + str(doc).encode()], [0]
-                    for w, n in words.items():
-                        score += n * seen[w]
-                        c = log_common.get(w)
+                    for w, n in counts.items():
+                        c = known_here.get(w)
                         if c is None:
                             rest.append(w)
                             times.append(n)
                         else:
-                            known, log_n = known + n, log_n + n * c
-                    rows.append((words.total(), known, log_n, score, rest, times))
+                            known += n * c[0]
+                            log_n += n * c[1]
+                            score += n * c[2]
+                    rows.append((counts.total(), known, log_n, score, rest, times))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *(pa.array(list(c), kind) for c, kind in zip(zip(*rows), kinds))],
-                    names=["key", "n_tokens", "n_known", "log_n", "score", "word", "times"])
+                    names=["key", *own, "word", "here"])
 
+    own = ["n_tokens", "n_known", "log_n", "score"]
     kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
     schema = (f"key {docs.schema[key].dataType.simpleString()}, n_tokens bigint, n_known bigint, log_n double, "
-              "score double, word array<binary>, times array<bigint>")
-    own = ["n_tokens", "n_known", "log_n", "score"]
+              "score double, word array<binary>, here array<bigint>")
     rest = (docs.select(key, text).mapInArrow(run, schema)
-            .select("key", *own, F.posexplode(F.arrays_zip("word", "times")).alias("at", "w"))
-            .select("key", *(F.when(F.col("at") == 0, F.col(c)).otherwise(0).alias(c) for c in own), "w.word", "w.times")
-            .join(counts, "word", "left"))
-    known = F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)
+            .select("key", *own, F.posexplode(F.arrays_zip("word", "here")).alias("at", "w"))
+            .select("key", *(F.when(F.col("at") == 0, F.col(c)).otherwise(0).alias(c) for c in own), "w.word", "w.here")
+            .join(words.select("word", "n", "log_p"), "word", "left"))
     all_words = float(np.log10(corpus + 0.5 * (distinct + 1)))
+    n, here = F.coalesce("n", F.lit(0)), F.col("here")
     return (rest.groupBy("key").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + known).alias("n_known"),
-        F.sum(F.col("log_n") + F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("log_n"),
-        F.sum("score").alias("score"))
+        F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(n > 0, here).otherwise(0)).alias("n_known"),
+        F.sum(F.col("log_n") + here * F.log10(n + 0.5)).alias("log_n"),
+        F.sum(F.col("score") + here * F.coalesce("log_p", F.lit(0.0))).alias("score"))
         .select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(corpus).cast("long").alias("train_tokens"),
                 (F.col("log_n") - F.col("n_tokens") * all_words).alias("base_score"), "score"))
 
@@ -248,7 +261,7 @@ def document_likelihoods(spark: SparkSession, folder: str, tokenizers: str | Non
     """Log probability of every document under models of four fifths of them."""
     docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    counts = cut_lineage(count_words(docs.filter(~held_out)))
-    pieces = fit(counts, Pieces.read(tokenizers))
-    return score_texts(docs, counts, pieces).select(
+    words = cut_lineage(count_words(docs, ~held_out))
+    pieces = fit(words.filter("n > 0"), Pieces.read(tokenizers))
+    return score_texts(docs, cut_lineage(score_words(words, pieces))).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
