@@ -17,6 +17,7 @@ from tagloom.plans.cdc import current_rows
 from tagloom.sources.changes import (
     UPSERT_OPS,
     parse_image,
+    quote_numbers,
     read_changes,
     row_image_text,
     table_rows,
@@ -58,11 +59,11 @@ def dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ordered_sku_ids(envelopes: DataFrame) -> DataFrame:
-    """Integer sku ids appearing on order lines (r/c/u, parsable after)."""
+    """Distinct integer sku ids on order lines (r/c/u, parsable after)."""
     lines = table_rows(envelopes, "order_detail", ops=UPSERT_OPS, key=None)
     return lines.select(F.col("img.sku_id").try_cast("bigint").alias("id")).where(
         F.col("id").isNotNull()
-    )
+    ).distinct()
 
 
 def dimension_read(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +100,7 @@ def sync_dimension_cells(envelopes: DataFrame, rules: DataFrame) -> DataFrame:
     dim_rules = active_rules(rules, "dim", ["source_table"]).select(
         F.col("source_table").alias("__table"), "sink_table", "sink_row_key", "columns",
     )
-    image = F.from_json(row_image_text(), "map<string,string>")
+    image = F.from_json(quote_numbers(row_image_text()), "map<string,string>")
     routed = (
         envelopes.join(dim_rules, F.col("source.table") == F.col("__table"), "inner")
         .select("sink_table", "sink_row_key", "columns", "op", "ts_ms", "change_seq",
@@ -149,7 +150,7 @@ def routed_fact_cells(envelopes: DataFrame, rules: DataFrame) -> DataFrame:
         )
         .select("sink_table", "change_seq", "columns", "after")
     ).select("sink_table", "change_seq", "columns",
-             F.from_json(F.col("after"), "map<string,string>").alias("img")).where(
+             F.from_json(quote_numbers(F.col("after")), "map<string,string>").alias("img")).where(
         F.col("img").isNotNull())
     return matched.select(
         "sink_table", "change_seq", F.explode("columns").alias("column_name"), "img"

@@ -7,18 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.plans.orders import order_score_build
+from tagloom.session import checkpoint_root
 from tagloom.streaming.jobs import run_warehouse_append
 
 
-def shared_root(spark: SparkSession) -> str:
-    """Shared folder for job state: the checkpoint folder, else the warehouse."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or (
-        spark.sparkContext.getCheckpointDir())
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
-
-
 WAREHOUSE_COLUMNS = ["order_detail_id", "id", "user_id", "ts_ms", "time_period", "price_range"]
 
 
@@ -26,21 +18,19 @@ def load_order_scores(
     spark: SparkSession,
     folder: str,
     work_dir: str | None = None,
-    landed_files: int = 2,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Land the order scores as files, stream them into the warehouse table
-    one file per micro-batch, and return the table's rows.
+    in micro-batches, and return the table's rows.
 
     ``work_dir`` holds the landed scores, the stream checkpoint and the
-    table; by default it is a fresh folder below ``spark.checkpoint.dir`` or,
-    when that is unset, below the SQL warehouse directory.
+    table; by default it is a fresh folder below ``spark.checkpoint.dir``.
     """
-    root = work_dir or f"{shared_root(spark)}/warehouse_append/{uuid.uuid4().hex}"
+    root = work_dir or f"{checkpoint_root(spark)}/warehouse_append/{uuid.uuid4().hex}"
     landed = f"{root}/order_scores"
-    order_score_build(spark, folder).repartition(landed_files).write.mode("append").parquet(
-        landed)
+    order_score_build(spark, folder).write.mode("append").parquet(landed)
     query = run_warehouse_append(
-        spark, landed, f"{root}/warehouse", f"{root}/checkpoint", max_files_per_trigger=1
+        spark, landed, f"{root}/warehouse", f"{root}/checkpoint", max_files_per_trigger=max_files_per_trigger
     )
     query.awaitTermination()
     return spark.read.parquet(f"{root}/warehouse").select(*WAREHOUSE_COLUMNS)

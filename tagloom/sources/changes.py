@@ -5,8 +5,8 @@ is ``{change_seq, op, ts_ms, before, after, source{db, table, ...}}`` where
 ``before``/``after`` are JSON row images kept as text.  Jobs filter on
 ``source.table`` first -- a nested-column predicate the Parquet scan can use --
 and parse only the row images of the tables they need, with a schema per
-table.  Every field is read as text: JSON numbers keep their spelling
-(``584`` becomes ``"584"``) and the job casts what it needs.
+table.  Every field is read as text and the job casts what it needs.  Where a
+number's spelling counts (``584.00``), ``quote_numbers`` keeps it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.sources.tables import read_table, spread_input, stream_table
+from tagloom.sources.tables import read_table, stream_table
 
 # Fields read from each table's row image.
 ROW_FIELDS: dict[str, tuple[str, ...]] = {
@@ -67,7 +67,7 @@ def read_changes(
 ) -> DataFrame:
     """The change stream as a batch table, optionally restricted to tables."""
     df = read_table(spark, folder, "db_changes")
-    return spread_input(only_tables(df, tables))
+    return only_tables(df, tables)
 
 
 def stream_changes(
@@ -124,6 +124,14 @@ def row_image_text(op: Column | None = None) -> Column:
     return F.when(op == "d", F.col("before")).otherwise(F.col("after"))
 
 
+def quote_numbers(text: Column) -> Column:
+    """The text of a flat JSON object with its numbers as strings, spelled as
+    they are.  A key follows a brace or comma, and quotes inside strings are
+    escaped, so text that looks like a pair is left alone."""
+    pair = r'([{,]\s*"(?:[^"\\]|\\.)*+"\s*:\s*)(-?[0-9][0-9.eE+-]*+)'
+    return F.regexp_replace(text, pair, '$1"$2"')
+
+
 def table_rows(
     df: DataFrame,
     table: str,

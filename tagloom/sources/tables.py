@@ -32,16 +32,3 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
 
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large table arrives in many splits and is returned as is.  A small file
-    with a single row group arrives as one split; CPU-heavy parsing that
-    follows would then run in one task, so the rows are dealt round-robin
-    over the cores first.  The check is a planning-time partition count.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -23,24 +23,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def _touched_filter(batch: DataFrame, partition_cols: Sequence[str]):
-    """Predicate selecting the partitions a batch writes to.
-
-    The distinct partition values of one micro-batch are few (tables x days),
-    so they are read on the driver and turned into a literal filter that the
-    Parquet scan uses for partition pruning.
-    """
-    values = batch.select(*partition_cols).distinct().collect()
-    cond = F.lit(False)
-    for row in values:
-        term = F.lit(True)
-        for c in partition_cols:
-            v = row[c]
-            term = term & (F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)))
-        cond = cond | term
-    return cond
-
-
 def append_once(
     batch: DataFrame,
     path: str,
@@ -52,14 +34,17 @@ def append_once(
 
     ``batch`` must hold each key once.  Keys must determine the partition, so
     a stored copy of a key is always found in the partitions the batch
-    touches.
+    touches.  Partition values are never null.  The store is read with the
+    batch's schema, so it may still be empty.
     """
     spark = batch.sparkSession
     new = batch
     if _exists(spark, path):
-        stored = spark.read.format(fmt).load(path)
+        stored = spark.read.schema(batch.schema).format(fmt).load(path)
         if partition_cols:
-            stored = stored.where(_touched_filter(batch, partition_cols))
+            # A join that Spark prunes the store's partitions by.
+            touched = batch.select(*partition_cols).distinct()
+            stored = stored.join(touched, list(partition_cols), "left_semi")
         stored = stored.select(*[F.col(k).alias(f"__stored_{k}") for k in key_cols])
         # Null-safe key equality: a key part may be null (e.g. no element index).
         cond = None

@@ -602,9 +602,9 @@ def traffic_by_segment(folder):
 def home_detail_visitors(folder):
     groups = defaultdict(lambda: (set(), set()))
     for split, _o in page_lines_split(folder):
-        if split[6] in ("home", "good_detail") and split[3] is not None:
+        if split[6] in ("home", "good_detail"):
             g = groups[window_texts(split[7])]
-            g[0 if split[6] == "home" else 1].add(split[3])
+            g[0 if split[6] == "home" else 1].update({split[3]} - {None})
     return [(*w, len(h), len(d)) for w, (h, d) in groups.items()]
 
 
