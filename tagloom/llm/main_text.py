@@ -41,7 +41,7 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 RAW = {"script", "style", "textarea"}             # what they hold has no tags
 OPTIONAL_END = {"p", "li", "dd", "dt", "tr", "td", "th", "option"}
 LABEL = {"article", "main"}
-DEAREST, UNSEEN = 2.0, 0.5                        # words that a tag costs at most; a tag never seen
+DEAREST, UNSEEN = 2.0, 0.2                        # words that a tag costs at most; a tag never seen
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)

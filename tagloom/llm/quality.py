@@ -21,14 +21,14 @@ SYMBOLS = "#*$%&|<>"
 
 # Bit k of ``failures`` belongs to the k-th rule.  Every rule is a comparison
 # of whole numbers, so its result does not hang on rounding.
-RULES: dict[str, Column] = {
-    "few_words": F.col("n_words") < 50,
-    "repeated_windows": 100 * F.col("n_repeat_words") > 50 * F.col("n_words"),
-    "symbols": 100 * F.col("n_symbols") > 5 * F.col("word_chars"),
-    "repeated_lines": (F.col("n_dup_lines") > 2) & (100 * F.col("n_dup_lines") > 30 * F.col("n_lines")),
-    "short_words": F.col("word_chars") < 2 * F.col("n_words"),
-    "long_words": F.col("word_chars") > 15 * F.col("n_words"),
-    "shouting": 100 * F.col("n_upper") > 60 * F.col("word_chars"),
+RULES: dict[str, str] = {
+    "few_words": "n_words < 50",
+    "repeated_windows": "100 * n_repeat_words > 50 * n_words",
+    "symbols": "100 * n_symbols > 5 * word_chars",
+    "repeated_lines": "n_dup_lines > 2 AND 100 * n_dup_lines > 30 * n_lines",
+    "short_words": "word_chars < 2 * n_words",
+    "long_words": "word_chars > 15 * n_words",
+    "shouting": "100 * n_upper > 60 * word_chars",
 }
 
 
@@ -99,7 +99,7 @@ def _has_equal_neighbour(x: Column, i: Column) -> Column:
 
 def rule_ledger(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Measurements and ``failures``, the bits of the rules that failed."""
-    bits = [F.when(failed, F.lit(1 << k)).otherwise(F.lit(0)).cast("long")
+    bits = [F.when(F.expr(failed), F.lit(1 << k)).otherwise(F.lit(0)).cast("long")
             for k, failed in enumerate(RULES.values())]
     return measure(docs, key, text).withColumn("failures", sum(bits[1:], bits[0]))
 
