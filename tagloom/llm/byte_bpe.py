@@ -24,7 +24,7 @@ from tagloom.sources.tables import read_table
 # The split pattern that belongs to the rank files: a token never crosses a match.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-_SEEN = 400_000
+_SEEN = 200_000
 HEAD = 6             # bytes of a piece's beginning that are looked up together
 
 

@@ -26,7 +26,7 @@ SAMPLE = 500         # texts of a language that its profile is learned from, abo
 UNKNOWN = "und"
 
 _LETTERS = regex.compile(r"\p{L}+")
-_SEEN_WORDS, _SEEN_GRAMS = 200_000, 1_000_000
+_SEEN_WORDS, _SEEN_GRAMS = 50_000, 400_000
 
 
 def gram_counter() -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
@@ -48,7 +48,7 @@ def gram_counter() -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
     def grams(word: str) -> np.ndarray:
         w = f" {word} "
         found = [w[i:i + n] for n in range(1, LONGEST + 1) for i in range(n == 1, len(w) - n + (n > 1))]
-        return np.array([numbers[g] if g in numbers else number(g) for g in found], np.int64)
+        return np.array([numbers[g] if g in numbers else number(g) for g in found], np.int32)
 
     def count(text: str) -> tuple[np.ndarray, np.ndarray]:
         words = Counter(_LETTERS.findall(text.lower()))

@@ -31,20 +31,22 @@ def map_texts(docs: DataFrame, text: str, make: Callable[[], Callable[[str], tup
     kind = T.StructType.fromDDL(fields)
     schema = T.StructType([*(docs.schema[c] for c in keep), T.StructField(result, kind)])
     arrow = list(to_arrow_schema(kind))
-    source = docs.select(*(F.col(f"`{c}`") for c in keep), F.col(f"`{text}`").alias("__text"))
+    extra = [] if text in keep else [F.col(f"`{text}`").alias("__text")]
+    source = docs.select(*(F.col(f"`{c}`") for c in keep), *extra)
+    place = len(keep) if extra else keep.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = make()
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 part = whole.slice(at, 256)
-                last = part.column(part.num_columns - 1)
-                values = last.to_numpy(False) if pa.types.is_list(last.type) else last.to_pylist()
+                read = part.column(place)
+                values = read.to_numpy(False) if pa.types.is_list(read.type) else read.to_pylist()
                 rows = [of("" if t is None else t) for t in values]
                 columns = [pa.array(list(c), f.type) for c, f in zip(zip(*rows), arrow)]
                 out = pa.StructArray.from_arrays(columns, fields=list(arrow))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], out], names=[*keep, result])
+                    [*part.columns[:len(keep)], out], names=[*keep, result])
 
     return source.mapInArrow(run, schema)
 
