@@ -26,7 +26,7 @@ SAMPLE = 500         # texts of a language that its profile is learned from, abo
 UNKNOWN = "und"
 
 _LETTERS = regex.compile(r"\p{L}+")
-_SEEN_WORDS, _SEEN_GRAMS = 50_000, 400_000
+_SEEN_WORDS, _SEEN_GRAMS = 150_000, 400_000
 
 
 def gram_counter() -> Callable[[str], tuple[np.ndarray, np.ndarray]]:

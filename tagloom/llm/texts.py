@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,6 +37,7 @@ def map_texts(docs: DataFrame, text: str, make: Callable[[], Callable[[str], tup
     place = len(keep) if extra else keep.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.collect()  # a worker's earlier tasks leave tables in reference cycles
         of = make()
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
