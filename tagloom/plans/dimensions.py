@@ -34,17 +34,24 @@ SKU_TYPES = {
 
 # ---------------------------------------------------------------- sku upserts
 
-def fold_sku_changes(envelopes: DataFrame) -> DataFrame:
-    """Current sku dimension from sku change events.
-
-    Changes apply in (ts_ms, change_seq) order; a delete removes the sku,
-    other changes set every field that is neither null nor empty and keep the
-    old cell otherwise.
-    """
-    skus = table_rows(envelopes, "sku_info", ops=None, key="id").select(
+def sku_changes(envelopes: DataFrame) -> DataFrame:
+    return table_rows(envelopes, "sku_info", ops=None, key="id").select(
         F.col("img.id").alias("id"), "op", "ts_ms", "change_seq",
         *[F.col(f"img.{f}").alias(f) for f in SKU_FIELDS],
     )
+
+
+def fold_sku_changes(envelopes: DataFrame) -> DataFrame:
+    """Current sku dimension from sku change events."""
+    return fold_sku_rows(sku_changes(envelopes))
+
+
+def fold_sku_rows(skus: DataFrame) -> DataFrame:
+    """The sku dimension after all changes, in (ts_ms, change_seq) order.
+
+    A delete removes the sku; other changes set every field that is neither
+    null nor empty and keep the old cell otherwise.
+    """
     folded = fold_upserts(
         skus, ["id"], ["ts_ms", "change_seq"], SKU_FIELDS, extra_last=["ts_ms"]
     )
@@ -95,36 +102,44 @@ def active_rules(rules: DataFrame, kind: str, keys: list[str]) -> DataFrame:
     )
 
 
-def sync_dimension_cells(envelopes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Cells of keyed dimension tables after applying all routed changes."""
+DIMENSION_CELLS = ("sink_table string, sink_family string, row_key string, op string, ts_ms bigint, "
+                   "change_seq bigint, column_name string, value string")
+
+
+def routed_dimension_cells(envelopes: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per (routed dimension change, ruled column), deletes included."""
     dim_rules = active_rules(rules, "dim", ["source_table"]).select(
-        F.col("source_table").alias("__table"), "sink_table", "sink_row_key", "columns",
+        F.col("source_table").alias("__table"), "sink_table", "sink_family", "sink_row_key", "columns",
     )
     image = F.from_json(quote_numbers(row_image_text()), "map<string,string>")
     routed = (
         envelopes.join(dim_rules, F.col("source.table") == F.col("__table"), "inner")
-        .select("sink_table", "sink_row_key", "columns", "op", "ts_ms", "change_seq",
+        .select("sink_table", "sink_family", "sink_row_key", "columns", "op", "ts_ms", "change_seq",
                 image.alias("img"))
         .where(F.col("img").isNotNull())
         .withColumn("row_key", F.try_element_at(F.col("img"), F.col("sink_row_key")))
         .where(F.col("row_key").isNotNull() & (F.col("row_key") != ""))
     )
-    # One row per (change, ruled column); deletes mark every column of the key.
-    cells = routed.select(
-        "sink_table", "row_key", "op", "ts_ms", "change_seq",
+    return routed.select(
+        "sink_table", "sink_family", "row_key", "op", "ts_ms", "change_seq",
         F.explode("columns").alias("column_name"), "img",
-    ).withColumn("value", F.try_element_at(F.col("img"), F.col("column_name")))
+    ).withColumn("value", F.try_element_at(F.col("img"), F.col("column_name"))).drop("img")
+
+
+def fold_dimension_cells(cells: DataFrame) -> DataFrame:
+    """Cells present after all changes, in (ts_ms, change_seq) order."""
     folded = fold_upserts(
-        cells.drop("img"),
-        ["sink_table", "row_key", "column_name"],
-        ["ts_ms", "change_seq"],
-        ["value"],
-    )
+        cells, ["sink_table", "row_key", "column_name"], ["ts_ms", "change_seq"], ["value"])
     return folded.where(F.col("value").isNotNull()).select(
         "sink_table", "row_key", "column_name", "value"
     )
 
 
+def sync_dimension_cells(envelopes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Cells of keyed dimension tables after applying all routed changes."""
+    return fold_dimension_cells(routed_dimension_cells(envelopes, rules))
+
+
 def dimension_sync(spark: SparkSession, folder: str) -> DataFrame:
     rules = read_table(spark, folder, "table_process")
     return sync_dimension_cells(read_changes(spark, folder), rules)

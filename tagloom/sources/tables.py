@@ -24,9 +24,13 @@ def stream_table(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of the same table, schema taken from the batch reader."""
-    path = table_path(folder, name)
-    schema = spark.read.parquet(path).schema
+    """Streaming read of the same table, schema taken from the batch reader.
+
+    The table may be a folder or a single file; a stream takes the latter only
+    from a pattern, here one that fits this name alone.
+    """
+    path = table_path(folder, f"[{name[0]}]{name[1:]}")
+    schema = read_table(spark, folder, name).schema
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -11,24 +11,38 @@ the table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.functions.calendar import MS_PER_DAY
 
-def _exists(spark: SparkSession, path: str) -> bool:
+DAY = "store_day"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath)
 
 
+def store_days(df: DataFrame, time: str, margin_ms: int = 0) -> tuple[int, int] | None:
+    """First and last day number of ``time`` (epoch milliseconds), the margin
+    included; None without rows."""
+    ends = df.agg(F.min(time), F.max(time)).first()
+    if ends[0] is None:
+        return None
+    return (ends[0] - margin_ms) // MS_PER_DAY, (ends[1] + margin_ms) // MS_PER_DAY
+
+
 def append_once(
     batch: DataFrame,
     path: str,
     key_cols: Sequence[str],
     partition_cols: Sequence[str] = (),
-    fmt: str = "parquet",
+    time: str | None = None,
 ) -> None:
     """Append rows of ``batch`` whose key is not yet stored at ``path``.
 
@@ -36,23 +50,38 @@ def append_once(
     a stored copy of a key is always found in the partitions the batch
     touches.  Partition values are never null.  The store is read with the
     batch's schema, so it may still be empty.
+
+    ``time`` names a column of epoch milliseconds that the key determines.  The
+    store is then also partitioned by its day, and only the days between the
+    batch's first and last are read.
     """
     spark = batch.sparkSession
-    new = batch
-    if _exists(spark, path):
-        stored = spark.read.schema(batch.schema).format(fmt).load(path)
-        if partition_cols:
-            # A join that Spark prunes the store's partitions by.
-            touched = batch.select(*partition_cols).distinct()
-            stored = stored.join(touched, list(partition_cols), "left_semi")
-        stored = stored.select(*[F.col(k).alias(f"__stored_{k}") for k in key_cols])
-        # Null-safe key equality: a key part may be null (e.g. no element index).
-        cond = None
-        for k in key_cols:
-            term = batch[k].eqNullSafe(stored[f"__stored_{k}"])
-            cond = term if cond is None else cond & term
-        new = batch.join(stored, cond, "left_anti")
-    writer = new.write.mode("append").format(fmt)
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.save(path)
+    parts = list(partition_cols)
+    if time:
+        day = F.coalesce(F.floor(F.col(time) / MS_PER_DAY), F.lit(0))
+        batch = batch.withColumn(DAY, day)
+        parts.append(DAY)
+    batch = batch.persist()
+    try:
+        new = batch
+        if exists(spark, path):
+            stored = spark.read.schema(batch.schema).parquet(path)
+            if time:
+                first, last = batch.agg(F.min(DAY), F.max(DAY)).first()
+                if first is None:
+                    return
+                stored = stored.where(F.col(DAY).between(first, last))
+            if partition_cols:
+                touched = batch.select(*partition_cols).distinct()
+                stored = stored.join(touched, list(partition_cols), "left_semi")
+            stored = stored.select(*[F.col(k).alias(f"__stored_{k}") for k in key_cols])
+            # Null-safe key equality: a key part may be null (e.g. no element index).
+            same = [batch[k].eqNullSafe(stored[f"__stored_{k}"]) for k in key_cols]
+            new = batch.join(stored, reduce(Column.__and__, same), "left_anti")
+        if parts:
+            # Few files per partition; large partitions are split over tasks.
+            new = new.hint("rebalance", *parts)
+        writer = new.write.mode("append")
+        (writer.partitionBy(*parts) if parts else writer).parquet(path)
+    finally:
+        batch.unpersist()
