@@ -76,16 +76,17 @@ def test_log_split_stream_matches_batch(spark, small_dir, scratch_dir):
     live, out, ckpt = f"{scratch_dir}/live", f"{scratch_dir}/split", f"{scratch_dir}/ckpt"
     spark.read.parquet(f"{small_dir}/app_log.parquet").write.parquet(f"{live}/app_log.parquet")
     jobs.run_log_split(spark, live, out, ckpt).awaitTermination()
-    got = spark.read.parquet(f"{out}/records")
+    got = jobs.read_log_split(spark, out)
+    stored = spark.read.parquet(f"{out}/records").count()
     want = traffic.split_lines(spark.read.parquet(f"{small_dir}/app_log.parquet"),
                                with_records=True)
     cols = ["output", "log_offset", "elem_index", "record"]
     assert bag(got.select(*cols).collect()) == bag(want.select(*cols).collect())
     # A restart with no new input adds nothing, nor does a replayed batch.
     jobs.run_log_split(spark, live, out, ckpt).awaitTermination()
-    assert spark.read.parquet(f"{out}/records").count() == got.count()
+    assert spark.read.parquet(f"{out}/records").count() == stored
     jobs.split_log_batch(spark.read.parquet(f"{live}/app_log.parquet"), out)
-    assert spark.read.parquet(f"{out}/records").count() == got.count()
+    assert spark.read.parquet(f"{out}/records").count() == stored
 
 
 def test_log_split_records_are_json(spark, small_dir):
