@@ -196,6 +196,16 @@ def test_repeated_passage_stays_in_its_first_text(spark):
     assert found == {0: f"{own[0]}\n{passage}\nEnd 0.", 1: own[1] + "\nEnd 1.", 2: own[2] + "\nEnd 2."}
 
 
+def test_repeated_passage_goes_from_the_middle_of_sentences(spark):
+    words = prose(31, 55).replace(".", "").split()
+    for k in (22, 40):  # one whole sentence of 18 words, between the ends of two others
+        words[k] += "."
+    passage = " ".join(words)
+    texts = [f"Text{i} opens here. Then{i} {passage} and{i} ends it." for i in range(3)]
+    found = {r.doc_id: (r.text, r.n_sentences, r.n_removed) for r in sentence_dedup.remove_repeats(docs(spark, texts)).collect()}
+    assert found == {0: (texts[0], 4, 0), **{i: (f"Text{i} opens here. Then{i} and{i} ends it.", 4, 3) for i in (1, 2)}}
+
+
 def test_quality_measures_equal_a_plain_count(spark):
     texts = ["a b c a b c a b", "x y\nx y\n \n \nz # $", "", prose(2, 300), "q " * 100]
     for r in quality.measure(docs(spark, texts)).collect():
