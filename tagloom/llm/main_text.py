@@ -48,10 +48,9 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _SPACE = re.compile(r"\s+")
 
 
-def tokens(page: str, furniture: bool = False) -> Iterator[tuple[str, str]]:
+def tokens(page: str) -> Iterator[tuple[str, str]]:
     """(tag, "") for each tag, as ``p`` or ``/p``, and ("", text) for each
-    stretch of text; without what is in silent elements and, unless asked for,
-    in furniture."""
+    stretch of text; without what is in silent elements and in furniture."""
     at, skip, depth, inside = 0, "", 0, 0
     for m in _TOKEN.finditer(page):
         if m.start() < at:
@@ -72,7 +71,7 @@ def tokens(page: str, furniture: bool = False) -> Iterator[tuple[str, str]]:
         if tag in LABEL:
             inside = max(0, inside + (-1 if closing else 1))
         if not closing and tag not in VOID and (
-                tag in SILENT or not furniture and _is_furniture(tag, m[3], inside)):
+                tag in SILENT or _is_furniture(tag, m[3], inside)):
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             if tag in RAW:
                 at = end.end() if end else len(page)
@@ -85,6 +84,25 @@ def tokens(page: str, furniture: bool = False) -> Iterator[tuple[str, str]]:
         yield "", page[at:]
 
 
+def _articles(found: list[tuple[str, str]]) -> list[tuple[int, int]]:
+    """First token and end of each outermost article, or of each main if there is none."""
+    for label in ("article", "main"):
+        inside, start, places = 0, 0, []
+        for i, (tag, _) in enumerate(found):
+            if tag == label:
+                start = start if inside else i
+                inside += 1
+            elif tag == "/" + label and inside:
+                inside -= 1
+                if not inside:
+                    places.append((start, i + 1))
+        if inside:
+            places.append((start, len(found)))
+        if places:
+            return places
+    return []
+
+
 def _is_furniture(tag: str, attributes: str, inside: int) -> bool:
     if tag in FURNITURE or tag == "header" and not inside:
         return True
@@ -98,6 +116,7 @@ def learn_weights(pages: DataFrame, page: str = "html", key: str = "page_id",
     """The cost of each tag, from about ``sample`` pages with a marked main text.
 
     A tag costs its log odds of standing outside the main text, in words.
+    Furniture is left out here as well, so its tags cost nothing elsewhere.
     """
     marked = pages.filter(F.col(page).rlike("(?i)<(article|main)[\\s>]"))
     n = marked.count()
@@ -107,7 +126,7 @@ def learn_weights(pages: DataFrame, page: str = "html", key: str = "page_id",
 
     def count(text: str) -> tuple[list[str], list[int], list[int]]:
         inside, outside, within = Counter(), Counter(), 0
-        for tag, _ in tokens(text, furniture=True):
+        for tag, _ in tokens(text):
             if tag.lstrip("/") in LABEL:
                 within += -1 if tag[0] == "/" else 1
             elif tag:
@@ -126,7 +145,8 @@ def learn_weights(pages: DataFrame, page: str = "html", key: str = "page_id",
 def extractor(weights: dict[str, float]) -> Callable[[str], str]:
     """A function of a page: its main text, one blank between words and blocks.
 
-    Where a page marks its main text, only marked parts compete.
+    Where a page marks its main text, only marked parts compete, and an article
+    that the best run touches is kept from its first block to its last.
     """
 
     def marked(found: list[tuple[str, str]]) -> Iterator[tuple[str, str]]:
@@ -141,7 +161,8 @@ def extractor(weights: dict[str, float]) -> Callable[[str], str]:
 
     def extract(page: str) -> str:
         found = list(tokens(page))
-        found = list(marked(found)) or found
+        parts = list(marked(found))
+        found = parts or found
         best, run, start, region = 0.0, 0.0, 0, (0, 0)
         for i, (tag, text) in enumerate(found):
             run += -weights.get(tag, UNSEEN) if tag else len(text.split())
@@ -149,6 +170,9 @@ def extractor(weights: dict[str, float]) -> Callable[[str], str]:
                 best, region = run, (start, i + 1)
             if run <= 0:
                 run, start = 0.0, i + 1
+        if parts and best:
+            touched = [x for x in _articles(found) if x[0] < region[1] and x[1] > region[0]]
+            region = min([region[0], *(x[0] for x in touched)]), max([region[1], *(x[1] for x in touched)])
         parts = (text or ("" if tag.lstrip("/") in INLINE else "\n") for tag, text in found[slice(*region)])
         return _SPACE.sub(" ", html.unescape("".join(parts))).strip()
 

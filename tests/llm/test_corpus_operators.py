@@ -231,3 +231,15 @@ def test_main_text_leaves_furniture_out():
             "</article><footer>End</footer>")
     assert main_text.extractor({})(page) == "Head First& bold. Second part."
     assert main_text.extractor({})("<nav>a b</nav><div>only these words count here</div>") == "only these words count here"
+
+
+def test_main_text_keeps_the_lists_of_an_article(spark):
+    menu = "<nav><ul>" + "<li><a href=x>Go</a></li>" * 9 + "</ul></nav>"
+    items = "<ul>" + "<li><a href=x>Salt</a></li>" * 30 + "</ul>"
+    pages = [(i, f"<body>{menu}<article><p>Take these few things.</p>{items}<p>Mix all of them.</p>{items}</article>{menu}</body>") for i in range(4)]
+    weights = main_text.learn_weights(spark.createDataFrame(pages, "page_id int, html string"))
+    salt = " Salt" * 30
+    assert main_text.extractor(weights)(pages[0][1]) == f"Take these few things.{salt} Mix all of them.{salt}"
+    # Also on a page that does not mark its main text.
+    plain = pages[0][1].replace("article>", "div>")
+    assert main_text.extractor(weights)(plain) == f"Take these few things.{salt} Mix all of them.{salt}"
