@@ -27,12 +27,15 @@ SILENT = {"script", "style", "noscript", "template", "svg", "math", "head", "ifr
           "select", "button", "textarea", "audio", "video"}
 # Elements that are furniture of a page, also inside an article.
 FURNITURE = {"nav", "aside", "footer", "form", "dialog", "menu"}
-# Words in class, id or role that mark furniture on any element.
-MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side-bar|widget|"
-    r"foot(?:er)?|masthead|site-?header|page-?header|topbar|toolbar|comments?|replies|disqus|respond|cookies?|consent|"
-    r"notices?|alert|popup|modal|overlay|newsletter|subscri\w+|signup|login|search|share|sharing|social|related|"
-    r"recommend\w*|pagination|pager|complementary|contentinfo|navigation|gdpr)(?=$|[\s_-])", re.I)
+# Names in class, id or role that mark furniture on any element: such a word, or
+# several with words of place or form.  "no-sidebar" or "content-sidebar-wrap"
+# name what holds the page, so other compounds do not count.
+_WORD = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|nav[a-z]*|menu[a-z]*|breadcrumbs?|sidebar|side-bar|widget|"
+         r"foot(?:er)?|masthead|site-?header|page-?header|topbar|toolbar|comments?|replies|disqus|respond|cookies?|consent|"
+         r"notices?|alert|popup|modal|overlay|newsletter|subscri[a-z]+|signup|login|search|share|sharing|social|related|"
+         r"recommend[a-z]*|pagination|pager|complementary|contentinfo|gdpr)")
+_BESIDE = r"(?:site|page|main|primary|secondary|top|bottom|area|list|links|items?|box|bar|block|section|form|buttons?|posts|articles|\d+)"
+MARKED = re.compile(rf"(?<!\S)(?:{_BESIDE}[_-]+)*{_WORD}(?:[_-]+(?:{_WORD}|{_BESIDE}))*(?!\S)", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements inside a line: their tags do not end a block.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -46,44 +49,83 @@ DEAREST, UNSEEN = 2.0, 0.2                        # words that a tag costs at mo
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
+_ARTICLE = re.compile(r"<article[\s>]", re.I)
 
 
-def tokens(page: str) -> Iterator[tuple[str, str]]:
+def tokens(page: str, holders: frozenset[str] = frozenset({"main"})) -> Iterator[tuple[str, str]]:
     """(tag, "") for each tag, as ``p`` or ``/p``, and ("", text) for each
-    stretch of text; without what is in silent elements and in furniture."""
+    stretch of text; without what is in silent elements and in furniture.
+
+    Outside the main text, an element that is or holds one of ``holders`` is no
+    furniture, whatever its name.
+    """
     at, skip, depth, inside = 0, "", 0, 0
-    for m in _TOKEN.finditer(page):
-        if m.start() < at:
-            continue
+    opened, kept = None, -1          # the tag that began the furniture; a tag that begins none
+    m = _TOKEN.search(page)
+    while m:
         if not depth and m.start() > at:
             yield "", page[at:m.start()]
         at = m.end()
-        if not m[2]:
+        tag, closing = (m[2] or "").lower(), bool(m[1])
+        if depth and tag in holders and not closing and not inside and skip not in SILENT:
+            m, kept, depth = opened, opened.start(), 0  # read it again, as no furniture
+            at = m.start()
             continue
-        tag, closing = m[2].lower(), bool(m[1])
-        if depth:
-            if tag != skip:
-                continue
+        if depth and tag == skip:
             if closing or tag not in OPTIONAL_END:
                 depth += -1 if closing else 1
-                continue
-            depth = 0  # the next paragraph or item ends the one before
-        if tag in LABEL:
-            inside = max(0, inside + (-1 if closing else 1))
-        if not closing and tag not in VOID and (
-                tag in SILENT or _is_furniture(tag, m[3], inside)):
-            end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
-            if tag in RAW:
-                at = end.end() if end else len(page)
-            elif end or tag in OPTIONAL_END:
-                skip, depth = tag, 1
-            if tag in RAW or depth:
-                continue
-        yield m[1] + tag, ""
+                tag = ""
+            else:
+                depth = 0  # the next paragraph or item ends the one before
+        if tag and not depth:
+            if not closing and tag not in VOID and (tag in SILENT or m.start() != kept and not (
+                    tag in holders and not inside) and _is_furniture(tag, m[3], inside)):
+                end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+                if tag in RAW:
+                    at = end.end() if end else len(page)
+                elif end or tag in OPTIONAL_END:
+                    skip, depth, opened = tag, 1, m
+            if tag not in RAW and not depth:
+                if tag in LABEL:
+                    inside = max(0, inside + (-1 if closing else 1))
+                yield m[1] + tag, ""
+        m = _TOKEN.search(page, at)
     if not depth and at < len(page):
         yield "", page[at:]
 
 
+def page_tokens(page: str) -> tuple[list[tuple[str, str]], bool]:
+    """The tokens that compete for the main text, and whether the page marks it.
+
+    Articles inside furniture are comments or teasers.  Only where a page marks
+    no other text, the longest is the main text if all else has fewer words.
+    """
+
+    def words(found: list[tuple[str, str]]) -> int:
+        return sum(len(text.split()) for _, text in found)
+
+    found = list(tokens(page))
+    marked = _marked(found)
+    if not marked and _ARTICLE.search(page):
+        held = list(tokens(page, frozenset(LABEL)))
+        marked = max((held[slice(*x)] for x in _articles(held)), key=words, default=[])
+        if words(marked) <= words(found):
+            marked = []
+    return marked or found, bool(marked)
+
+
+def _marked(found: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    inside, parts = 0, []
+    for tag, text in found:
+        if tag in LABEL:
+            inside += 1
+        if inside:
+            parts.append((tag, text))
+        if tag[1:] in LABEL and tag[0] == "/":
+            inside = max(0, inside - 1)
+    return parts
+
+
 def _articles(found: list[tuple[str, str]]) -> list[tuple[int, int]]:
     """First token and end of each outermost article, or of each main if there is none."""
     for label in ("article", "main"):
@@ -149,20 +191,8 @@ def extractor(weights: dict[str, float]) -> Callable[[str], str]:
     that the best run touches is kept from its first block to its last.
     """
 
-    def marked(found: list[tuple[str, str]]) -> Iterator[tuple[str, str]]:
-        inside = 0
-        for tag, text in found:
-            if tag in LABEL:
-                inside += 1
-            if inside:
-                yield tag, text
-            if tag[1:] in LABEL and tag[0] == "/":
-                inside = max(0, inside - 1)
-
     def extract(page: str) -> str:
-        found = list(tokens(page))
-        parts = list(marked(found))
-        found = parts or found
+        found, marked = page_tokens(page)
         best, run, start, region = 0.0, 0.0, 0, (0, 0)
         for i, (tag, text) in enumerate(found):
             run += -weights.get(tag, UNSEEN) if tag else len(text.split())
@@ -170,7 +200,7 @@ def extractor(weights: dict[str, float]) -> Callable[[str], str]:
                 best, region = run, (start, i + 1)
             if run <= 0:
                 run, start = 0.0, i + 1
-        if parts and best:
+        if marked and best:
             touched = [x for x in _articles(found) if x[0] < region[1] and x[1] > region[0]]
             region = min([region[0], *(x[0] for x in touched)]), max([region[1], *(x[1] for x in touched)])
         parts = (text or ("" if tag.lstrip("/") in INLINE else "\n") for tag, text in found[slice(*region)])

@@ -233,6 +233,16 @@ def test_main_text_leaves_furniture_out():
     assert main_text.extractor({})("<nav>a b</nav><div>only these words count here</div>") == "only these words count here"
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'>{}</div>", "<div class='layout no-sidebar'>{}</div>", "<body class=has-sidebar><div id=sidebar>{}</div>",
+    "<form id=search><main>{}</main></form>", "<div class='sidebar'><div class='widget'><main>{}</main></div></div>"])
+def test_main_text_in_wrappers_named_after_furniture(page):
+    article = "<article class='post no-comments'><p>All of these words stay.</p><div class='comments-area'>Me too</div></article>"
+    page = "<nav>Home</nav>" + page.format(article) + "<section class='comments'><article>So do I</article></section>"
+    assert main_text.extractor({})(page) == "All of these words stay."
+    assert main_text.extractor({})("<div class=no-sidebar>These words stay.</div><div class=sidebar>Not <article>these</article></div>") == "These words stay."
+
+
 def test_main_text_keeps_the_lists_of_an_article(spark):
     menu = "<nav><ul>" + "<li><a href=x>Go</a></li>" * 9 + "</ul></nav>"
     items = "<ul>" + "<li><a href=x>Salt</a></li>" * 30 + "</ul>"
