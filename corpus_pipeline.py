@@ -23,9 +23,15 @@ from tagloom.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; null, empty and letterless texts go."""
+    """Documents whose language can be told; null, empty and letterless texts go.
+
+    Where no document has a ``lang`` to learn from, every text with a letter stays.
+    """
+    profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs.filter(F.col("text").rlike("\\p{L}"))
     found = free_name(docs, "language")
-    told = language.identify(docs, language.learn_profiles(docs), result=found)
+    told = language.identify(docs, profiles, result=found)
     return told.filter(F.col(f"{found}.lang_pred") != language.UNKNOWN).drop(found)
 
 

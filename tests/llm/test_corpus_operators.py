@@ -13,6 +13,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tagloom.llm import (
     byte_bpe,
     decontamination,
@@ -178,6 +179,13 @@ def test_language_accuracy_on_held_out_texts(spark):
     assert classify("12 !") == ("und", 0.0)
 
 
+def test_texts_without_any_language_label_stay(spark):
+    table = docs(spark, ["Some words.", None, "", "12 !", "\u6f22"], lang=None)
+    kept = corpus_pipeline.keep_known_languages(spark, table, "")
+    assert kept.columns == table.columns
+    assert {r.doc_id for r in kept.collect()} == {0, 4}
+
+
 def test_leaks_with_changes(spark):
     item = prose(8, 60).split()
     changed = item.copy()
