@@ -5,6 +5,9 @@ read through windows as long as the items, whose fingerprints are looked up in
 an index of blocks: two fingerprints that differ in at most RADIUS bits differ
 in at most two bits of some block, and each item is filed under all such
 blocks.  What the index returns is compared shingle by shingle.
+
+An item too short for a shingle is one run of its words.  Its size is then
+below zero, the words that it lacks, and documents are read in such runs too.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.texts import hash_words, map_texts, mix, shingle_hashes, split_words
+from tagloom.llm.texts import SHINGLE_WORDS, hash_words, map_texts, mix, shingle_hashes, split_words
 from tagloom.session import cut_lineage
 from tagloom.sources.tables import read_table
 
@@ -28,9 +31,9 @@ BLOCKS, FLIPS, RADIUS = 8, 2, 23
 GATE = 1 << 24       # bits of the gate: 2 MB, whatever the benchmark's size
 
 
-def text_shingles(text: str) -> np.ndarray:
-    """Hashes of the shingles in order, letters of any script lower-cased."""
-    return shingle_hashes(hash_words(split_words(text.lower())))
+def text_words(text: str) -> np.ndarray:
+    """Hashes of the words in order, letters of any script lower-cased."""
+    return hash_words(split_words(text.lower()))
 
 
 def _votes(shingles: np.ndarray) -> np.ndarray:
@@ -46,21 +49,23 @@ def _fingerprints(sums: np.ndarray) -> np.ndarray:
 def _gate_places(shingles: np.ndarray, size: int) -> np.ndarray:
     """Where a shingle of an item of ``size`` shingles stands in the gate; with
     size 0, where it stands for items of any size."""
-    return (mix(shingles + np.uint64(size)) >> np.uint64(40)).astype(np.int64)
+    return (mix(shingles + np.int64(size).view(np.uint64)) >> np.uint64(40)).astype(np.int64)
 
 
 def index_items(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
     """(item, size, fingerprint, shingles, gate) of every item with a word."""
 
     def of(t: str) -> tuple:
-        s = text_shingles(t)
-        if not len(s):
+        words = text_words(t)
+        if not len(words):
             return 0, 0, [], []
-        return len(s), int(_fingerprints(_votes(s).sum(axis=0)[None])[0]), s.view(np.int64), np.concatenate((_gate_places(s, 0), _gate_places(s, len(s))))
+        s = shingle_hashes(words)
+        size = len(s) if len(words) >= SHINGLE_WORDS else len(words) - SHINGLE_WORDS
+        return size, int(_fingerprints(_votes(s).sum(axis=0)[None])[0]), s.view(np.int64), np.concatenate((_gate_places(s, 0), _gate_places(s, size)))
 
     rows = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text"))
     return map_texts(rows, "text", lambda: of, "size int, fingerprint bigint, shingles array<bigint>, gate array<bigint>",
-                     ["item"]).select("item", "result.*").filter("size > 0")
+                     ["item"]).select("item", "result.*").filter("size != 0")
 
 
 def read_gate(items: DataFrame) -> np.ndarray:
@@ -82,13 +87,21 @@ def window_finder(sizes: list[int], gate: np.ndarray) -> Callable[[str], tuple]:
     of this size need no fingerprint.
     """
     taken = np.unpackbits(gate, bitorder="little").astype(bool)
+    short, sizes = [s for s in sizes if s < 0], [s for s in sizes if s > 0]
     fewest = max(1, -(-min(sizes, default=1) * PERCENT // 100))
 
-    def find(text: str) -> tuple:
-        shingles = text_shingles(text)
-        n, found = len(shingles), []
+    def find_short(words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        for size in short:
+            if len(words) >= size + SHINGLE_WORDS:
+                runs, first = np.unique(shingle_hashes(words, size + SHINGLE_WORDS), return_index=True)
+                for i in np.flatnonzero(taken[_gate_places(runs, size)]):
+                    yield int(first[i]), size, runs[i:i + 1]
+
+    def find_long(words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        shingles = shingle_hashes(words)
+        n = len(shingles)
         if np.count_nonzero(taken[_gate_places(shingles, 0)]) < fewest:
-            return [], [], [], []
+            return
         for size in sizes:
             length, least = min(size, n), -(-size * PERCENT // 100)
             if length < least:
@@ -97,14 +110,19 @@ def window_finder(sizes: list[int], gate: np.ndarray) -> Callable[[str], tuple]:
             if np.count_nonzero(known) < least:
                 continue
             total = np.concatenate(([0], np.cumsum(known)))
-            found += [(int(i), length, size) for i in np.nonzero(total[length:] - total[:-length] >= least)[0]]
+            for i in np.nonzero(total[length:] - total[:-length] >= least)[0]:
+                yield int(i), size, shingles[i:i + length]
+
+    def find(text: str) -> tuple:
+        words = text_words(text)
+        found = [*find_short(words), *find_long(words)]
         if not found:
             return [], [], [], []
-        start, length, size = np.array(found).T
+        start, size, windows = zip(*found)
         prints = np.concatenate([
-            _fingerprints(np.stack([_votes(shingles[i:i + k]).sum(axis=0) for i, k in zip(start[at:at + 256], length[at:at + 256])]))
-            for at in range(0, len(start), 256)])
-        return start, size, prints, [shingles[i:i + k].view(np.int64) for i, k in zip(start, length)]
+            _fingerprints(np.stack([_votes(w).sum(axis=0) for w in windows[at:at + 256]]))
+            for at in range(0, len(windows), 256)])
+        return start, size, prints, [w.view(np.int64) for w in windows]
 
     return find
 
@@ -143,7 +161,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
             .select("key", "start", "size", "item").distinct())
     pairs = (near.join(windows.select("key", "start", "size", "shingles"), ["key", "start", "size"])
              .join(items.select("item", F.col("shingles").alias("item_shingles")), "item")
-             .select("key", "item", "start", "shingles", "item_shingles"))
+             .select("key", "item", "start", "shingles", "item_shingles", "size"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +170,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
                 _, where = np.unique(np.array(a + b), return_inverse=True)
                 ours, theirs = (np.bincount(x, minlength=where.max() + 1) for x in (where[:len(a)], where[len(a):]))
                 similarity.append(float(np.minimum(ours, theirs).sum() / np.maximum(ours, theirs).sum()))
-            words = pa.array([len(a) + 4 for a in batch.column(3)], pa.int32())
+            words = pa.array([len(a) - 1 + SHINGLE_WORDS + min(0, size) for a, size in zip(batch.column(3), batch.column(5).to_pylist())], pa.int32())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], words, pa.array(similarity, pa.float64())],
                                              names=["key", "item", "start", "n", "similarity"])
 

@@ -197,6 +197,14 @@ def test_leaks_with_changes(spark):
     assert found == {0: (7, 60, 1.0), 1: (7, 60, round(51 / 61, 2))}
 
 
+def test_leaks_of_items_shorter_than_a_shingle(spark):
+    texts = [prose(1) + " Blue whales sing " + prose(2), "blue whales", "sing blue whales sing", prose(3)]
+    items = spark.createDataFrame([(1, "blue whales sing"), (2, "Sing"), (3, "whales blue")], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id, r.start_word, r.n_words) for r in decontamination.find_leaks(docs(spark, texts), items).collect()}
+    at = len(prose(1).split())
+    assert found == {(0, 1, at, 3), (0, 2, at + 2, 1), (2, 1, 1, 3), (2, 2, 0, 1)}
+
+
 def test_repeated_passage_stays_in_its_first_text(spark):
     passage = "".join(f"Sentence {k} has just a few of these words here. " for k in range(7))
     own = [f"Opening {i} of the text. " for i in range(3)]
