@@ -23,11 +23,30 @@ SENTENCES: dict[str, tuple[str, ...]] = {
     "apache-name-terms": ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",),
     "gpl3-name": ("This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public License, version 3."),
     "gpl-grant": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",),
+    "gpl2-name": ("This work is licensed under the GNU General Public License, version 2.", "Licensed under the GNU General Public License, version 2."),
+    "gpl2-grant": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+    "lgpl21-name": ("This work is licensed under the GNU Lesser General Public License, version 2.1.", "Licensed under the GNU Lesser General Public License, version 2.1."),
+    "lgpl21-grant": tuple(f"This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version." for what in ("library", "program")),
+    "lgpl3-name": ("This work is licensed under the GNU Lesser General Public License, version 3.", "Licensed under the GNU Lesser General Public License, version 3."),
+    "lgpl3-grant": tuple(f"This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version." for what in ("library", "program")),
+    "agpl3-name": ("This work is licensed under the GNU Affero General Public License, version 3.", "Licensed under the GNU Affero General Public License, version 3."),
+    "agpl3-grant": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",),
     "gpl-warranty": ("This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",),
     "bsd-grant": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",),
     "bsd-source": ("Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",),
     "bsd-binary": ("Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",),
     "bsd-names": ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",),
+    "mpl2-name": ("Licensed under the Mozilla Public License, version 2.0.", "Mozilla Public License, version 2.0"),
+    # The notice goes on with "2.0.", after a blank that ends the sentence.
+    "mpl2-notice": ("This Source Code Form is subject to the terms of the Mozilla Public License, v.",),
+    "isc-name": ("Released under the ISC License.", "Licensed under the ISC License.", "ISC License"),
+    "isc-grant": tuple(f"Permission to use, copy, modify, {joint} distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies." for joint in ("and/or", "and")),
+    "cc0-name": ("Licensed under CC0 1.0.", "CC0 1.0 Universal", "This work is licensed under a Creative Commons CC0 1.0 Universal License."),
+    "cc0-notice": ("To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.",),
+    "unlicense-name": ("Released under the Unlicense.", "Licensed under the Unlicense.", "The Unlicense"),
+    "unlicense-grant": ("This is free and unencumbered software released into the public domain.",),
     "cc-by-name": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "cc-by-sa-name": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     "cc-by-nc-name": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
@@ -40,6 +59,14 @@ RULES: dict[str, str] = {
     "MIT": "<mit-name>|<mit-grant><mit-notice>",
     "Apache-2.0": "<apache-name>(<apache-terms>)?|<apache-name-terms>",
     "GPL-3.0": "<gpl3-name>|<gpl-grant><gpl-warranty>",
+    "GPL-2.0": "<gpl2-name>|<gpl2-grant>",
+    "LGPL-2.1": "<lgpl21-name>|<lgpl21-grant>",
+    "LGPL-3.0": "<lgpl3-name>|<lgpl3-grant>",
+    "AGPL-3.0": "<agpl3-name>|<agpl3-grant>",
+    "MPL-2.0": "<mpl2-name>|<mpl2-notice>",
+    "ISC": "<isc-name>|<isc-grant>",
+    "CC0-1.0": "<cc0-name>|<cc0-notice>",
+    "Unlicense": "<unlicense-name>|<unlicense-grant>",
     "BSD-3-Clause": "<bsd-grant><bsd-source><bsd-binary><bsd-names>",
     "BSD-2-Clause": "<bsd-grant><bsd-source><bsd-binary>(?!<bsd-names>)",
     "CC-BY-4.0": "<cc-by-name>",
@@ -87,8 +114,8 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
 # Each known sentence has one of these words; WRAPPED are opening words of
 # licence texts that are usually broken over lines.
-HINT = "(?i)licen[sc]e|permission|permitted|redistribut|warranty|rights reserved|copyright|compliance"
-WRAPPED = "(?i)permission is hereby|redistribution and use|is free software|in compliance with"
+HINT = "(?i)licen[sc]e|permission|permitted|redistribut|warranty|rights reserved|copyright|compliance|cc0|public domain"
+WRAPPED = "(?i)permission is hereby|redistribution and use|is free software|in compliance with|permission to use|source code form|extent possible under law|free and unencumbered"
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

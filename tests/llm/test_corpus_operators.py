@@ -241,6 +241,22 @@ def test_licences_in_sentences_and_full_texts(spark):
     assert found == {0: ["MIT"], 1: ["Apache-2.0"], 2: [], 3: ["All-rights-reserved"]}
 
 
+def test_notices_of_further_licences(spark):
+    gnu = "This {} is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version."
+    notices = {
+        "GPL-2.0": gnu.format("program", ";", "General Public License", ";", "2"),
+        "LGPL-2.1": gnu.format("library", ";", "Lesser General Public License", ";", "2.1"),
+        "LGPL-3.0": gnu.format("program", ":", "Lesser General Public License", ",", "3"),
+        "AGPL-3.0": gnu.format("program", ":", "Affero General Public License", ",", "3"),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "CC0-1.0": "To the extent possible under law, the author(s) have dedicated all copyright\nand related and neighboring rights to this software to the public domain\nworldwide. This software is distributed without any warranty.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(docs(spark, list(notices.values()))).collect()}
+    assert found == {i: [name] for i, name in enumerate(notices)}
+
+
 def test_main_text_leaves_furniture_out():
     page = ("<head><title>T</title></head><body><header>Site</header><nav><a>One</a></nav><script>'</p>'</script><article><h1>Head</h1>"
             "<p>First&amp; <b>bo</b>ld.<div class='ad'>Buy</div><p>Second\n part.<form>Name</form></p><section id=comments>Me too</section>"
