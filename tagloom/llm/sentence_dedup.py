@@ -127,15 +127,17 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         whole, marks, _ = runs(t)
         at = marks % np.uint64(GATE)
         places = np.flatnonzero(gate[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
-        return places, whole[places].view(np.int64)
+        found, first = np.unique(whole[places], return_index=True)
+        return places[first], found.view(np.int64), np.delete(places, first)
 
-    found = cut_lineage(map_texts(keyed, "text", lambda: find_runs, "place array<int>, run array<bigint>", ["key"])
+    found = cut_lineage(map_texts(keyed, "text", lambda: find_runs, "place array<int>, run array<bigint>, again array<int>", ["key"])
                         .select("key", "result.*").filter("size(place) > 0"))
     places = found.select("key", F.explode(F.arrays_zip("place", "run")).alias("r")).select("key", "r.place", "r.run")
     # Written first, so that the join can split a run that very many texts share.
-    first = cut_lineage(places.groupBy("run").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("n"))
+    first = cut_lineage(places.groupBy("run").agg(F.min("key").alias("first"), F.count("key").alias("n"))
                         .filter("n > 1").select("run", "first"))
-    repeats = (places.join(first, "run").filter(F.struct("key", "place") != F.col("first"))
+    repeats = (places.join(first, "run").filter("key != first").select("key", "place")
+               .union(found.select("key", F.explode("again")))  # later places in the same text
                .groupBy("key").agg(F.collect_set("place").alias("places")))
 
     def clean(row: dict) -> tuple:

@@ -222,6 +222,13 @@ def test_repeated_passage_goes_from_the_middle_of_sentences(spark):
     assert found == {0: (texts[0], 4, 0), **{i: (f"Text{i} opens here. Then{i} and{i} ends it.", 4, 3) for i in (1, 2)}}
 
 
+def test_passage_repeated_in_one_text_stays_once(spark):
+    passage = prose(32, 60).replace(".\n", "")
+    text = f"Opening {passage} middle {passage} last"
+    found = sentence_dedup.remove_repeats(docs(spark, [text])).first().text
+    assert found == f"Opening {passage} middle last"
+
+
 def test_quality_measures_equal_a_plain_count(spark):
     texts = ["a b c a b c a b", "x y\nx y\n \n \nz # $", "", prose(2, 300), "q " * 100]
     for r in quality.measure(docs(spark, texts)).collect():
