@@ -19,7 +19,9 @@ more than its part of the vocabulary.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from heapq import merge
 from itertools import groupby
@@ -27,6 +29,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +39,14 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from tagloom.llm.byte_bpe import SPLIT
 from tagloom.session import cut_lineage
 from tagloom.sources.tables import read_table
 
 FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 CHUNK_DOCUMENTS = 4096
 CHUNK_LINKS = 4_000_000      # a chunk ends where it has so many, whatever its documents
+LONG_BLANKS = 10_000
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 Encoder = Callable[[list[str]], list[list[int]]]
@@ -57,21 +62,36 @@ def read_files(folder: str | None = None, names: tuple[str, str] = FILES) -> lis
 
 
 def byte_level_encoder(definition: bytes) -> tuple[Encoder, list[bytes]]:
-    """Ids of texts with a blank in front, and the bytes of every token."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark runs one task per core
+    """Ids of texts with a blank in front, and the bytes of every token.
+
+    A vocabulary whose ids follow its merges can be read as ranks, which tiktoken
+    encodes several times faster with the same ids.  Only very long runs of
+    blanks are too much for it.
+    """
     tokenizer = Tokenizer.from_str(definition.decode())
     tokenizer.encode_special_tokens = True
     # The alphabet's letters stand for the bytes: printable ones for themselves, the others in order from 256 on.
     letters = sorted(map(ord, ByteLevel.alphabet()))
     own = [c for c in letters if c < 256]
     byte_of = dict(zip(letters, own + sorted(set(range(256)).difference(own))))
-    vocabulary = tokenizer.get_vocab()
-    size = max(vocabulary.values()) + 1
-    tokens = [b""] * size
-    for token, i in vocabulary.items():
-        points = list(map(ord, token))
-        tokens[i] = bytes(byte_of[c] for c in points) if all(c in byte_of for c in points) else token.encode()
-    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)], tokens
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    merges = [m if isinstance(m, str) else "".join(m) for m in json.loads(definition)["model"]["merges"]]
+    made = [vocabulary[m.replace(" ", "")] for m in merges]
+    if made != sorted(made) or min(made) < 256:
+        raise ValueError("the ids don't follow the merges")
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {bytes(byte_of[ord(c)] for c in token): i for token, i in vocabulary.items() if token not in special}
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= LONG_BLANKS and re.search(rf"\s{{{LONG_BLANKS}}}", text):
+            return tokenizer.encode(text, add_special_tokens=False).ids
+        return fast(text)
+
+    return lambda texts: [encode(" " + t) for t in texts], tokens
 
 
 def piece_encoder(model: bytes) -> tuple[Encoder, list[bytes]]:
@@ -82,27 +102,46 @@ def piece_encoder(model: bytes) -> tuple[Encoder, list[bytes]]:
     return lambda texts: processor.encode(texts, num_threads=1), tokens
 
 
-def link(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For tokens of the same bytes: the places of each linked pair in ``a`` and
-    ``b``, and the ends of each group of tokens in both.
-
-    Between two neighbouring borders lies exactly one pair of overlapping tokens.
-    """
-    end_a, end_b = np.cumsum(size_a[a]), np.cumsum(size_b[b])
-    borders = np.union1d(end_a, end_b)
-    at_a, at_b = np.searchsorted(end_a, borders), np.searchsorted(end_b, borders)
-    both = (end_a[at_a] == borders) & (end_b[at_b] == borders)
-    return at_a, at_b, at_a[both] + 1, at_b[both] + 1
-
-
-def groups_text(a: list[int], b: list[int], ends_a: np.ndarray, ends_b: np.ndarray) -> str:
-    """``a1,a2|b1;a3|b2,b3``: the ids of each group that covers the same bytes."""
-    a, b = list(map(str, a)), list(map(str, b))
-    parts, i, j = [], 0, 0
-    for x, y in zip(ends_a.tolist(), ends_b.tolist()):
-        parts.append((a[i] if x == i + 1 else ",".join(a[i:x])) + "|" + (b[j] if y == j + 1 else ",".join(b[j:y])))
-        i, j = x, y
-    return ";".join(parts)
+class Aligner:
+    """Links between the tokens of both encodings of texts."""
+
+    def __init__(self, files: list[bytes]):
+        (self.encode_a, self.tokens_a), (self.encode_b, self.tokens_b) = byte_level_encoder(files[0]), piece_encoder(files[1])
+        self.size_a, self.size_b = (np.array(list(map(len, t)), np.int64) for t in (self.tokens_a, self.tokens_b))
+        self.ids = max(len(self.tokens_a), len(self.tokens_b))
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.ids)]
+
+    def align(self, texts: list[str]) -> Iterator[tuple | None]:
+        """(n_a, n_b, n_groups, groups, pairs) of each text; None where it is
+        empty or a tokenizer doesn't give it back byte for byte."""
+        for text, a, b in zip(texts, self.encode_a(texts), self.encode_b(texts)):
+            data = b" " + text.encode()
+            same = text and b"".join(map(self.tokens_a.__getitem__, a)) == data == b"".join(map(self.tokens_b.__getitem__, b))
+            yield self.link(np.array(a), np.array(b), len(data)) if same else None
+
+    def link(self, a: np.ndarray, b: np.ndarray, size: int) -> tuple:
+        """The links of the tokens ``a`` and ``b``, both of the same ``size`` bytes.
+
+        Between two neighbouring borders lies exactly one pair of overlapping tokens.
+        """
+        ends = np.zeros(size + 1, np.int8)
+        ends[np.cumsum(self.size_a[a])] = 1
+        ends[np.cumsum(self.size_b[b])] += 2
+        ends = ends[ends > 0]                            # which tokens end at each border
+        of_a, of_b = ends & 1, ends >> 1
+        at_a, at_b = np.cumsum(of_a) - of_a, np.cumsum(of_b) - of_b
+        both = np.flatnonzero(ends == 3)
+        last_a, last_b = at_a[both], at_b[both]          # last tokens of each group
+        # Each id is written with the mark that follows it: those of a, then those of b, group by group.
+        code_a, code_b = a.copy(), b.copy()
+        code_a[last_a] += self.ids
+        code_b[last_b] += 2 * self.ids
+        many_a, many_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(last_b + 1 - many_b, many_a)] = code_a
+        order[np.arange(len(b)) + np.repeat(last_a + 1, many_b)] = code_b
+        groups = "".join(map(self.written.__getitem__, order.tolist()))[:-1]
+        return len(a), len(b), len(both), groups, a[at_a] << 32 | b[at_b]
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -127,9 +166,7 @@ def chunks(docs: DataFrame, files: list[bytes], parts: int) -> DataFrame:
     schema = to_arrow_schema(kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (encode_a, tokens_a), (encode_b, tokens_b) = byte_level_encoder(files[0]), piece_encoder(files[1])
-        size_a, size_b = (np.array(list(map(len, t)), np.int64) for t in (tokens_a, tokens_b))
-
+        aligner = Aligner(files)
         none = np.empty(0, np.int64)
 
         def row(documents: list[tuple], pairs: list[np.ndarray], times: list[np.ndarray]) -> pa.RecordBatch:
@@ -144,17 +181,14 @@ def chunks(docs: DataFrame, files: list[bytes], parts: int) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, 64):
                 keys, texts = (column.to_pylist() for column in whole.slice(start, 64).columns)
-                texts = [t or "" for t in texts]
-                for key, text, a, b in zip(keys, texts, encode_a(texts), encode_b(texts)):
-                    data = b" " + text.encode()
-                    if not text or b"".join(map(tokens_a.__getitem__, a)) != data or b"".join(map(tokens_b.__getitem__, b)) != data:
+                for key, links in zip(keys, aligner.align([t or "" for t in texts])):
+                    if links is None:
                         documents.append((key, 0, 0, 0, 0, "", 0))
                         continue
-                    ids_a, ids_b = np.array(a), np.array(b)
-                    at_a, at_b, ends_a, ends_b = link(ids_a, ids_b, size_a, size_b)
-                    found, often = np.unique(ids_a[at_a] << 32 | ids_b[at_b], return_counts=True)
-                    digest = hashlib.sha256(groups_text(a, b, ends_a, ends_b).encode()).hexdigest()
-                    documents.append((key, len(a), len(b), len(ends_a), len(at_a), digest, len(found)))
+                    n_a, n_b, n_groups, groups, linked = links
+                    found, often = np.unique(linked, return_counts=True)
+                    digest = hashlib.sha256(groups.encode()).hexdigest()
+                    documents.append((key, n_a, n_b, n_groups, len(linked), digest, len(found)))
                     pairs.append(found)
                     times.append(often)
                     n += len(found)

@@ -21,7 +21,7 @@ from tests.llm.test_corpus_operators import ODD, docs, prose
 
 SPACE = r"\x20\x09-\x0D"
 TEXTS = [*ODD, "Don't stop  now, it's 12345 o'clock…  \n\n  ", "漢字 и кириллица 🙂🙂 é́", "a <|endoftext|> b<|endoftext|>", "x <P> y", "▁ x",
-         "letters of newer tables: ࢏1 \U000323b0a", "  lead", "trail  ", "one two", *(prose(i, 60) for i in range(60))]
+         "letters of newer tables: ࢏1 \U000323b0a", "  lead", "trail  ", "a" + " " * 20_000 + "b", "one two", *(prose(i, 60) for i in range(60))]
 
 
 @pytest.fixture(scope="module")
