@@ -1,10 +1,9 @@
-"""Passages repeated across a corpus, removed wherever they begin and end.
+"""Sentences repeated across a corpus, removed except where they stand first.
 
-A passage is any run of ``PASSAGE_WORDS`` words or more.  Every such run has a
-mark: the smallest hash among the shorter runs in it, so equal passages have
-equal marks.  Marks are few and are counted over all documents first; only runs
-whose mark seems to occur twice are then compared.  The first place of a
-repeated run keeps it; everywhere else its words go.
+A span is a run of consecutive sentences, the shortest from a given sentence on
+that has ``SPAN_WORDS`` words.  Every span of every document is hashed and
+looked up among those of all documents.  The first place of a repeated span
+keeps it; everywhere else the sentences that it covers go.
 """
 
 from __future__ import annotations
@@ -16,17 +15,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.texts import SPACES, hash_words, lower_ascii, map_texts, mix
+from tagloom.llm.texts import SPACES, lower_ascii, map_texts, mix
 from tagloom.session import cut_lineage
 from tagloom.sources.tables import read_table
 
-PASSAGE_WORDS = 40   # a repeated run has at least so many words
-MARK_WORDS = 20      # words in the shorter runs that marks are taken from
-GATE = 1 << 27       # bits that tell which marks occur twice: 16 MB
-CHANCE_WORDS = 4     # so few words of a sentence beside a passage are alike by chance
+SPAN_WORDS = 20      # a repeated passage is found from its first whole sentences with so many words
 
-_BREAK = re.compile(r"(?:(?<=[.!?])\s|\n)\s*")
-_WORD = re.compile(f"[^{SPACES}]+")
+_BREAK = re.compile(f"(?:(?<=[.!?])[{SPACES}]|\n)[{SPACES}]*")
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -38,107 +33,65 @@ def sentences(text: str) -> list[str]:
     return [text[a:b] for a, b in zip([0, *ends], ends)]
 
 
-def slide(values: np.ndarray, size: int, of: np.ufunc) -> np.ndarray:
-    """``of`` (minimum or maximum) over every ``size`` values in a row."""
-    done = 1
-    while done < size:
-        step = min(done, size - done)
-        values = of(values[:-step], values[step:])
-        done += step
-    return values
-
-
-def runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and mark of every run of PASSAGE_WORDS words, and the text's marks,
-    twice those that stand at several places."""
-    h = hash_words(lower_ascii(text).split())
-    if len(h) < PASSAGE_WORDS:
-        return h[:0], h[:0], h[:0]
-    # Word k weighs STEP ** k in a running sum; dividing by the first word's
-    # weight makes a run's hash independent of its place.
-    one = np.ones(1, np.uint64)
-    weights = np.cumprod(np.concatenate((one, np.full(len(h) - 1, _STEP, np.uint64))))
-    inverse = np.cumprod(np.concatenate((one, np.full(len(h) - 1, pow(_STEP, -1, 1 << 64), np.uint64))))
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(h) * weights, dtype=np.uint64)))
-    whole, short = (mix((total[n:] - total[:-n]) * inverse[:len(h) - n + 1]) for n in (PASSAGE_WORDS, MARK_WORDS))
-    size = PASSAGE_WORDS - MARK_WORDS + 1
-    marks = slide(short, size, np.minimum)
-    # A shorter run is a mark if it is the smallest of any run around it.
-    around = slide(np.pad(marks, size - 1), size, np.maximum)
-    values, n = np.unique(short[short == around], return_counts=True)
-    return whole, marks, np.repeat(values, np.minimum(n, 2))
-
-
-def read_gate(marks: DataFrame) -> np.ndarray:
-    """Bits of the marks that occur twice.  Marks that share a bit only add
-    runs to compare."""
-    place = marks.groupBy("mark").count().filter("count > 1").select((F.pmod("mark", F.lit(GATE)) + 1).alias("place"))
-    parts = place.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
-    gate = np.zeros(GATE // 8, np.uint8)
-    for part, bits in parts:
-        gate[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return gate
+def span_ends(words: list[list[bytes]]) -> np.ndarray:
+    """For each sentence, the end of the span that begins with it, as a number
+    of sentences; spans that the text is too short for are left out."""
+    total = np.cumsum([0, *map(len, words)])
+    ends = np.searchsorted(total, total[:-1] + SPAN_WORDS)
+    return ends[ends <= len(words)]
+
+
+def span_hashes(words: list[list[bytes]]) -> np.ndarray:
+    """A hash for every span, equal for equal sentences wherever they stand."""
+    ends = span_ends(words)
+    # Sentence k weighs STEP ** k in a running sum; dividing by the weight of
+    # a span's first sentence makes the hash independent of its place.
+    step, back = (np.full(len(words), s, np.uint64) for s in (_STEP, pow(_STEP, -1, 1 << 64)))
+    step[0] = back[0] = 1
+    each = np.fromiter((xxhash.xxh3_64_intdigest(b" ".join(w)) for w in words), np.uint64, len(words))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(each) * np.cumprod(step), dtype=np.uint64)))
+    starts = np.arange(len(ends))
+    return mix((total[ends] - total[starts]) * np.cumprod(back)[starts] + (ends - starts).astype(np.uint64))
+
+
+def find_spans(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each different span begins, its hash, and where it begins again."""
+    hashes = span_hashes([s.split() for s in map(lower_ascii, sentences(text))])
+    found, first = np.unique(hashes, return_index=True)
+    return first, found.view(np.int64), np.delete(np.arange(len(hashes)), first)
 
 
 def without(text: str, places: np.ndarray) -> tuple[str, int, int]:
-    """The text without the runs that start at ``places``, its number of
-    sentences, and how many of them lost words."""
-    starts = np.array([m.start() for m in _WORD.finditer(text)] + [len(text)])
-    n = len(starts) - 1
+    """The text without the spans that begin at ``places``, its number of
+    sentences, and how many of them went."""
     parts = sentences(text)
-    breaks = np.searchsorted(starts, np.cumsum([0, *map(len, parts)]))   # first word of each sentence, and the end
-    change = np.zeros(n + PASSAGE_WORDS + 1, np.int64)
-    places = places[places < n]
+    change = np.zeros(len(parts) + 1, np.int64)
     np.add.at(change, places, 1)
-    np.add.at(change, places + PASSAGE_WORDS, -1)
-    gone = np.concatenate(([False], np.cumsum(change)[:n] > 0, [False]))
-    edges = np.flatnonzero(gone[1:] != gone[:-1])
-    kept, at, lost = [], 0, np.zeros(len(parts), bool)
-    for first, end in zip(edges[::2], edges[1::2]):
-        after, before = breaks[np.searchsorted(breaks, first)], breaks[np.searchsorted(breaks, end, side="right") - 1]
-        first = after if after - first <= CHANCE_WORDS else first
-        end = before if end - before <= CHANCE_WORDS else end
-        kept.append(text[at:starts[first]])
-        at = len(text) if end == n else starts[end]
-        lost |= (breaks[:-1] < end) & (breaks[1:] > first)
-    return "".join([*kept, text[at:]]), len(parts), int(lost.sum())
+    np.add.at(change, span_ends([p.encode("utf-8", "surrogatepass").split() for p in parts])[places], -1)
+    gone = np.cumsum(change)[:-1] > 0
+    return "".join(p for p, g in zip(parts, gone) if not g), len(parts), int(gone.sum())
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, text, n_sentences, n_removed) of every row.
 
-    ``n_removed`` counts the sentences that lost words.  The first place of a
-    run is that with the smallest key, then the smallest position.  Where a
-    passage ends a few words into a sentence, that sentence stays whole.  A
-    null text stays null, and a row without a key stays whole and removes
-    nothing elsewhere.  Rows with equal keys are treated alike.
+    The first place of a span is that with the smallest key, then the smallest
+    position.  Sentences that a repeated passage covers in part stay, as do
+    those beyond its last whole span.  A null text stays null, and a row
+    without a key stays whole and removes nothing elsewhere.  Rows with equal
+    keys are parts of one document and remove nothing from each other.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    keyed = rows.filter("key is not null")
-
-    def find_marks(t: str) -> tuple:
-        return (runs(t)[2].view(np.int64),)
-
-    marks = map_texts(keyed, "text", lambda: find_marks, "marks array<bigint>", ["key"])
-    gate = read_gate(marks.select(F.explode("result.marks").alias("mark")))
-
-    def find_runs(t: str) -> tuple:
-        whole, marks, _ = runs(t)
-        at = marks % np.uint64(GATE)
-        places = np.flatnonzero(gate[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
-        found, first = np.unique(whole[places], return_index=True)
-        return places[first], found.view(np.int64), np.delete(places, first)
-
-    found = cut_lineage(map_texts(keyed, "text", lambda: find_runs, "place array<int>, run array<bigint>, again array<int>", ["key"])
-                        .select("key", "result.*").filter("size(place) > 0"))
-    places = found.select("key", F.explode(F.arrays_zip("place", "run")).alias("r")).select("key", "r.place", "r.run")
-    # Written first, so that the join can split a run that very many texts share.
-    first = cut_lineage(places.groupBy("run").agg(F.min("key").alias("first"), F.count("key").alias("n"))
-                        .filter("n > 1").select("run", "first"))
-    repeats = (places.join(first, "run").filter("key != first").select("key", "place")
-               .union(found.select("key", F.explode("again")))  # later places in the same text
-               .groupBy("key").agg(F.collect_set("place").alias("places")))
+    rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), F.xxhash64(f"`{text}`").alias("content"))
+    found = cut_lineage(map_texts(rows.filter("key is not null"), "text", lambda: find_spans,
+                                  "place array<int>, span array<bigint>, again array<int>", ["key", "content"])
+                        .select("key", "content", "result.*").filter("size(place) > 0"))
+    spans = found.select("key", "content", F.explode(F.arrays_zip("place", "span")).alias("s")).select("key", "content", "s.*")
+    # Written first, so that the join can split a span that very many texts share.
+    first = cut_lineage(spans.groupBy("span").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+                        .filter("first < last").select("span", "first"))
+    repeats = (spans.join(first, "span").filter("key != first").select("key", "content", "place")
+               .union(found.select("key", "content", F.explode("again")))
+               .groupBy("key", "content").agg(F.collect_set("place").alias("places")))
 
     def clean(row: dict) -> tuple:
         if row["text"] is None:
@@ -147,11 +100,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             return row["text"], len(sentences(row["text"])), 0
         return without(row["text"], np.array(row["places"]))
 
-    whole = rows.join(repeats, "key", "left").select("key", F.struct("text", "places").alias("row"))
+    whole = rows.join(repeats, ["key", "content"], "left").select("key", F.struct("text", "places").alias("row"))
     return map_texts(whole, "row", lambda: clean, "text string, n_sentences bigint, n_removed bigint", ["key"]).select(
         F.col("key").alias(key), "result.*")
 
 
 def document_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the passages that an earlier one has."""
+    """Every document without the sentences that an earlier one has."""
     return remove_repeats(read_table(spark, folder, "documents"))

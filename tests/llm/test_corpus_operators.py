@@ -12,6 +12,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tagloom.llm import (
@@ -212,21 +213,49 @@ def test_repeated_passage_stays_in_its_first_text(spark):
     assert found == {0: f"{own[0]}\n{passage}\nEnd 0.", 1: own[1] + "\nEnd 1.", 2: own[2] + "\nEnd 2."}
 
 
-def test_repeated_passage_goes_from_the_middle_of_sentences(spark):
+def test_passage_pasted_into_sentences_loses_its_whole_ones(spark):
     words = prose(31, 55).replace(".", "").split()
-    for k in (22, 40):  # one whole sentence of 18 words, between the ends of two others
+    for k in (14, 25, 41):  # sentences of 11 and 16 words between the ends of two others
         words[k] += "."
     passage = " ".join(words)
     texts = [f"Text{i} opens here. Then{i} {passage} and{i} ends it." for i in range(3)]
     found = {r.doc_id: (r.text, r.n_sentences, r.n_removed) for r in sentence_dedup.remove_repeats(docs(spark, texts)).collect()}
-    assert found == {0: (texts[0], 4, 0), **{i: (f"Text{i} opens here. Then{i} and{i} ends it.", 4, 3) for i in (1, 2)}}
-
-
-def test_passage_repeated_in_one_text_stays_once(spark):
-    passage = prose(32, 60).replace(".\n", "")
-    text = f"Opening {passage} middle {passage} last"
-    found = sentence_dedup.remove_repeats(docs(spark, [text])).first().text
-    assert found == f"Opening {passage} middle last"
+    rest = " ".join(words[:15]), " ".join(words[42:])
+    assert found == {0: (texts[0], 5, 0), **{
+        i: (f"Text{i} opens here. Then{i} {rest[0]} {rest[1]} and{i} ends it.", 5, 2) for i in (1, 2)}}
+
+
+def test_removed_sentences_equal_a_plain_search(spark):
+    r = random.Random(8)
+    pool = [" ".join(r.choice(WORDS) for _ in range(r.choice((1, 4, 9, 12, 25)))) + r.choice(".!?\n") for _ in range(30)]
+    texts = [" ".join(r.choice(pool) for _ in range(r.randrange(25))) for _ in range(60)] + [None, ""]
+    seen, want = {}, {}
+    cut = [re.findall(r"(?s).*?(?:[.!?](?=[ \n])|\n|$)[ \n]*", t or "") for t in texts]
+    cut = [[p for p in parts if p] for parts in cut]
+
+    def spans(parts):
+        for i in range(len(parts)):
+            for j in range(i + 1, len(parts) + 1):
+                if len(" ".join(parts[i:j]).split()) >= sentence_dedup.SPAN_WORDS:
+                    yield i, j, tuple(tuple(p.lower().split()) for p in parts[i:j])
+                    break
+
+    for doc, parts in enumerate(cut):
+        for i, _, span in spans(parts):
+            seen.setdefault(span, (doc, i))
+        gone = {k for i, j, span in spans(parts) if seen[span] != (doc, i) for k in range(i, j)}
+        want[doc] = "".join(p for k, p in enumerate(parts) if k not in gone), len(gone)
+    want[60] = None, 0
+    found = {x.doc_id: (x.text, x.n_removed) for x in sentence_dedup.remove_repeats(docs(spark, texts)).collect()}
+    assert found == want and sum(n for _, n in want.values()) > 100
+
+
+def test_rows_of_one_key_and_passages_within_a_text(spark):
+    passage = prose(32, 60).replace(".\n", "") + "."
+    again = docs(spark, [f"One.\n{passage}\nmiddle.\n{passage}\nlast."])
+    assert sentence_dedup.remove_repeats(again).first().text == f"One.\n{passage}\nmiddle.\nlast."
+    same = docs(spark, [f"One. {passage}", f"Other. And more.\n{passage}"]).withColumn("doc_id", F.lit(5).cast("bigint"))
+    assert {r.n_removed for r in sentence_dedup.remove_repeats(same).collect()} == {0}
 
 
 def test_quality_measures_equal_a_plain_count(spark):
