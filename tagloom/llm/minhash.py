@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagloom.llm.components import connected_components
 from tagloom.llm.texts import hash_words, lower_ascii, map_texts, mix, shingle_hashes
@@ -32,6 +33,7 @@ CIRCLE = 1 << 20     # places that shingles are scattered over
 # similarity 0.75 differ in 90 of the 384 coordinates, give or take 8.3; more
 # than 127 differences are 4.5 deviations away, as unlikely as a missed band.
 PLANES, MOST_DIFFERENT = 4, 127
+OWN_WORDS = 8        # 64-bit words of the bitmaps of what a document doesn't share with a centre
 CENTRES = 4          # centres of buckets that a document is compared with at first
 
 
@@ -84,26 +86,40 @@ def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
                      ["key"]).select("key", "result.*")
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def own_bits(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of shingles: each sets one of its bits."""
+    places = np.zeros(64 * OWN_WORDS, np.uint8)
+    places[shingles % np.uint64(len(places))] = 1
+    return np.packbits(places).view(np.int64)
+
+
+def compare_pairs(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``pairs``, which begin with the keys a and b, and over the full shingle
+    sets: whether they are ``linked``, how many shingles b has (``size``) and
+    shares with a (``both``), and a bitmap of those that it has alone (``own``)."""
+    schema = T.StructType([*pairs.schema, *T.StructType.fromDDL("linked boolean, size bigint, both bigint, own array<bigint>")])
+    names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, own = None, np.empty(0)
+        last, first = None, np.empty(0)
         for batch in batches:
-            linked = []
-            for t, u in zip(*(batch.column(i) for i in (2, 3))):
+            rows = []
+            for t, u in zip(*batch.columns[-2:]):
                 t = t.as_py()
                 if t != last:
-                    last, own = t, shingle_set(t)
-                other = shingle_set(u.as_py())
-                both = len(np.intersect1d(own, other, assume_unique=True))
-                linked.append(100 * both >= percent * (len(own) + len(other) - both))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                    last, first = t, shingle_set(t)
+                second = shingle_set(u.as_py())
+                own = np.setdiff1d(second, first, assume_unique=True)
+                both = len(second) - len(own)
+                rows.append((100 * both >= percent * (len(first) + len(own)), len(second), both, own_bits(own)))
+            kinds = pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.int64())
+            found = [pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *found], names=names)
 
     with_texts = (pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
                   .join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-                  .select("a", "b", "text_a", "text_b"))
-    return with_texts.mapInArrow(run, pairs.select("a", "b").schema)
+                  .select(*pairs.columns, "text_a", "text_b"))
+    return with_texts.mapInArrow(run, schema)
 
 
 def _near(x: str, y: str) -> Column:
@@ -117,6 +133,24 @@ def _near(x: str, y: str) -> Column:
     return sum(map(differ, range(words))) <= MOST_DIFFERENT
 
 
+def _may_share(x: str, y: str, percent: int) -> Column:
+    """Whether two sets can be similar enough, by what they share with one centre.
+
+    Two sets share at most what each shares with the centre, and beyond that
+    the bits that both set, and as many shingles as one of them has set no bit
+    of their own for.
+    """
+    x, y = F.col(x), F.col(y)
+
+    def spare(home: Column) -> Column:
+        return home["size"] - home["both"] - sum(F.bit_count(home["own"][i]) for i in range(OWN_WORDS))
+
+    common = sum(F.bit_count(x["own"][i].bitwiseAND(y["own"][i])) for i in range(OWN_WORDS))
+    most = F.least(x["both"], y["both"]) + common + F.least(spare(x), spare(y))
+    possible = (100 + percent) * most >= percent * (x["size"] + y["size"])
+    return F.when(x["centre"] == y["centre"], possible).otherwise(True)
+
+
 def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                          percent: int = PERCENT) -> DataFrame:
     """(key, n_shingles, component_id, kept) for every row.
@@ -148,28 +182,34 @@ def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
     centres = members.join(weights, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("centre"))
-    shared = (members.join(centres, "band").select("node", F.col("centre.node").alias("centre"))
-              .filter("centre <> node").groupBy("node", "centre").count())
-    closest = F.slice(F.sort_array(F.collect_list(F.struct("count", "centre")), asc=False), 1, CENTRES)
+    shared = (members.join(centres, "band").select("node", F.col("centre.node").alias("centre"), "centre.weight")
+              .filter("centre <> node").groupBy("node", "centre", "weight").count())
+    closest = F.slice(F.sort_array(F.collect_list(F.struct("count", "centre", "weight")), asc=False), 1, CENTRES)
     tried = (shared.groupBy(F.col("node").alias("b")).agg(closest.alias("centres"))
-             .select("b", F.explode("centres.centre").alias("a")))
+             .select("b", F.explode("centres").alias("c")).select("b", F.col("c.centre").alias("a"), "c.weight"))
     tried = (tried.join(bits.select(F.col("node").alias("a"), F.col("bits").alias("bits_a")), "a")
                   .join(bits.select(F.col("node").alias("b"), F.col("bits").alias("bits_b")), "b")
-                  .filter(_near("bits_a", "bits_b")).select("a", "b"))
-    links = cut_lineage(similar_pairs(tried, texts, percent))
+                  .filter(_near("bits_a", "bits_b")).select("a", "b", "weight"))
+    compared = cut_lineage(compare_pairs(tried, texts, percent))
+    links = compared.filter("linked").select("a", "b")
     names = connected_components(links)
 
     named = members.join(names, "node", "left").select(
         "band", "node", F.coalesce("component", "node").alias("component"))
     sizes = named.groupBy("band", "component").count()
     largest = sizes.groupBy("band").agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("n"))
-    split = cut_lineage(named.join(largest.filter("n > 1").select("band", "largest"), "band").join(bits, "node"))
+    # The weightiest centre is the same for most documents of a group.
+    homes = compared.groupBy(F.col("b").alias("node")).agg(F.max_by(
+        F.struct(F.col("a").alias("centre"), "size", "both", "own"), F.struct("weight", "a")).alias("home"))
+    split = cut_lineage(named.join(largest.filter("n > 1").select("band", "largest"), "band")
+                        .join(bits, "node").join(homes, "node", "left"))
     outside = split.filter("component <> largest").select(
-        "band", F.col("node").alias("a"), F.col("component").alias("component_a"), F.col("bits").alias("bits_a"))
+        "band", F.col("node").alias("a"), F.col("component").alias("component_a"), F.col("bits").alias("bits_a"),
+        F.col("home").alias("home_a"))
     rest = (outside.join(split.withColumnRenamed("node", "b"), "band")
-            .filter((F.col("component_a") != F.col("component")) & _near("bits_a", "bits"))
+            .filter((F.col("component_a") != F.col("component")) & _near("bits_a", "bits") & _may_share("home_a", "home", percent))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = cut_lineage(similar_pairs(rest, texts, percent))
+    more = cut_lineage(compare_pairs(rest, texts, percent).filter("linked").select("a", "b"))
     if not more.isEmpty():
         names = connected_components(links.union(more))
 
