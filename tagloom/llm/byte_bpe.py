@@ -24,20 +24,22 @@ from tagloom.sources.tables import read_table
 # The split pattern that belongs to the rank files: a token never crosses a match.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-_SEEN = 200_000
+_SEEN, _SEEN_LENGTH = 200_000, 64
 HEAD = 6             # bytes of a piece's beginning that are looked up together
 
 
 class _Seen(dict):
-    """Results of ``make`` for the keys met so far; starts anew when full."""
+    """Results of ``make`` for the short keys met so far; starts anew when full."""
 
     def __init__(self, make: Callable):
         self.make = make
 
     def __missing__(self, key):
-        if len(self) >= _SEEN:
-            self.clear()
-        self[key] = value = self.make(key)
+        value = self.make(key)
+        if len(key) <= _SEEN_LENGTH:
+            if len(self) >= _SEEN:
+                self.clear()
+            self[key] = value
         return value
 
 
@@ -128,11 +130,13 @@ class PrefixTable:
         return tuple(found[::-1])
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text",
-           keep: list[str] | None = None, result: str = "result") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", keep: list[str] | None = None,
+           result: str = "result", decoded: bool = False) -> DataFrame:
     """``keep`` and a struct ``result`` with the array ``ids`` of each whole text.
 
-    A null or empty text has no ids.  Special tokens are ordinary text.
+    A null or empty text has no ids.  Special tokens are ordinary text.  With
+    ``decoded``, the struct also has the ``bytes`` that the ids stand for, so
+    that encoding and decoding need one worker and one vocabulary.
     """
     tokens = vocabulary.tokens
 
@@ -147,9 +151,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text",
             return heads[data[:HEAD]].extended(data[HEAD:]).ids()
 
         pieces = _Seen(ids)
-        return lambda t: (list(chain.from_iterable(map(pieces.__getitem__, split(t)))),)
 
-    return map_texts(docs, text, make, "ids array<int>", keep, result)
+        def of(t: str) -> tuple:
+            found = list(chain.from_iterable(map(pieces.__getitem__, split(t))))
+            return (found, b"".join(map(tokens.__getitem__, found))) if decoded else (found,)
+
+        return of
+
+    return map_texts(docs, text, make, "ids array<int>, bytes binary" if decoded else "ids array<int>", keep, result)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids",
