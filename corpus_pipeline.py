@@ -32,7 +32,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
         return docs.filter(F.col("text").rlike("\\p{L}"))
     found = free_name(docs, "language")
     told = language.identify(docs, profiles, result=found)
-    return told.filter(F.col(f"{found}.lang_pred") != language.UNKNOWN).drop(found)
+    unknown = F.col(f"{found}.lang_pred") == language.UNKNOWN
+    if language.UNKNOWN in profiles:  # the corpus has a language of that name
+        unknown = unknown & ~F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False))
+    return told.filter(~unknown).drop(found)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,11 +58,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """(doc_id, lang, source, n_tokens, ids, text): ``text`` is decoded from the ids."""
-    vocabulary = byte_bpe.Vocabulary.read()
-    ids = byte_bpe.encode(docs, vocabulary, keep=["doc_id", "lang", "source"]).select("doc_id", "lang", "source", "result.ids")
-    return byte_bpe.decode(ids, vocabulary).select(
-        "doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
-        F.decode("result.bytes", "UTF-8").alias("text"))
+    read = byte_bpe.encode(docs, byte_bpe.Vocabulary.read(), keep=["doc_id", "lang", "source"], decoded=True)
+    return read.select("doc_id", "lang", "source", F.size("result.ids").cast("long").alias("n_tokens"), "result.ids",
+                       F.decode("result.bytes", "UTF-8").alias("text"))
 
 
 STAGES = [
