@@ -19,7 +19,7 @@ from tagloom.plans.dimensions import read_category_hierarchy
 from tagloom.session import checkpoint_root
 from tagloom.sources.sinks import save_catalog_table, write_json_records
 from tagloom.streaming import incremental, jobs
-from tagloom.streaming.sinks import append_once
+from tagloom.streaming.sinks import append_once, read_store
 
 
 def _work_folder(spark: SparkSession, name: str) -> str:
@@ -68,6 +68,11 @@ def fact_route_write(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_fact_cells(spark, _finish(jobs.run_fact_route_write, spark, folder))
 
 
+def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with the time of each step, kept by order day."""
+    return jobs.read_order_lifecycle(spark, _finish(jobs.run_order_lifecycle, spark, folder))
+
+
 def log_split(spark: SparkSession, folder: str) -> DataFrame:
     """Typed records of every non-null log line, stored by output and day."""
     return jobs.read_log_split(spark, _finish(jobs.run_log_split, spark, folder)).drop("record")
@@ -134,7 +139,7 @@ def upsert_latest_labels(latest: DataFrame, table_dir: str) -> None:
 
 def read_label_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per user: the label of the latest page."""
-    return spark.read.parquet(table_dir).groupBy("uid").agg(
+    return read_store(spark, table_dir).groupBy("uid").agg(
         F.max_by("age_level", "page_ts_ms").alias("age_level"), F.max("page_ts_ms").alias("page_ts_ms"))
 
 

@@ -52,8 +52,11 @@ def append_once(
     batch's schema, so it may still be empty.
 
     ``time`` names a column of epoch milliseconds that the key determines.  The
-    store is then also partitioned by its day, and only the days between the
-    batch's first and last are read.
+    store is then also partitioned by its day, and only the batch's own days are
+    read; their list is as long as the calendar at most.
+
+    The store's columns are kept beside it, so that :func:`read_store` can read
+    one that never received a row.
     """
     spark = batch.sparkSession
     parts = list(partition_cols)
@@ -61,16 +64,18 @@ def append_once(
         day = F.coalesce(F.floor(F.col(time) / MS_PER_DAY), F.lit(0))
         batch = batch.withColumn(DAY, day)
         parts.append(DAY)
+    if not exists(spark, f"{path}.schema"):
+        spark.createDataFrame([], batch.schema).write.mode("ignore").parquet(f"{path}.schema")
     batch = batch.persist()
     try:
         new = batch
         if exists(spark, path):
             stored = spark.read.schema(batch.schema).parquet(path)
             if time:
-                first, last = batch.agg(F.min(DAY), F.max(DAY)).first()
-                if first is None:
+                days = [r[0] for r in batch.select(DAY).distinct().collect()]
+                if not days:
                     return
-                stored = stored.where(F.col(DAY).between(first, last))
+                stored = stored.where(F.col(DAY).isin(days))
             if partition_cols:
                 touched = batch.select(*partition_cols).distinct()
                 stored = stored.join(touched, list(partition_cols), "left_semi")
@@ -85,3 +90,35 @@ def append_once(
         (writer.partitionBy(*parts) if parts else writer).parquet(path)
     finally:
         batch.unpersist()
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that :func:`append_once` stored at ``path``, if any."""
+    schema = spark.read.parquet(f"{path}.schema").schema
+    return spark.read.schema(schema).parquet(path)
+
+
+# ---------------------------------------------------------------- tables kept by part
+
+VERSION = "version"
+
+
+def latest_parts(spark: SparkSession, path: str, schema: str, part: str, before: int | None = None) -> DataFrame:
+    """The rows of the newest version of each part, of those before ``before``."""
+    schema = f"{schema}, {part} string, {VERSION} bigint"
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(path)
+    if before is not None:
+        rows = rows.where(F.col(VERSION) < before)
+    return rows.join(rows.groupBy(part).agg(F.max(VERSION).alias(VERSION)), [part, VERSION])
+
+
+def write_parts(rows: DataFrame, path: str, part: str, version: int) -> None:
+    """Write the parts in ``rows`` whole, as a new version of each.
+
+    Readers see the version before until the new one is there, and a batch
+    written again after a failure gives the same version.
+    """
+    rows = rows.withColumn(VERSION, F.lit(version)).hint("rebalance", part)
+    rows.write.mode("append").partitionBy(part, VERSION).parquet(path)
