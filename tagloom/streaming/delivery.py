@@ -12,14 +12,13 @@ from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tagloom.plans import labels, orders
+from tagloom.plans import orders
 from tagloom.plans.dimensions import read_category_hierarchy
 from tagloom.session import checkpoint_root
 from tagloom.sources.sinks import save_catalog_table, write_json_records
 from tagloom.streaming import incremental, jobs
-from tagloom.streaming.sinks import append_once, read_store
+from tagloom.streaming import user_labels as label_stream
 
 
 def _work_folder(spark: SparkSession, name: str) -> str:
@@ -128,23 +127,10 @@ def combined_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Fused labels, written as JSON records."""
-    return write_json_records(labels.user_label_build(spark, folder), _work_folder(spark, "user_labels"))
-
-
-def upsert_latest_labels(latest: DataFrame, table_dir: str) -> None:
-    """Put each user's latest label into the table; an equal one adds nothing."""
-    append_once(latest, table_dir, ["uid", "page_ts_ms", "age_level"], time="page_ts_ms")
-
-
-def read_label_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One row per user: the label of the latest page."""
-    return read_store(spark, table_dir).groupBy("uid").agg(
-        F.max_by("age_level", "page_ts_ms").alias("age_level"), F.max("page_ts_ms").alias("page_ts_ms"))
+    """Fused labels that hold after all JSON records that the label stream sent."""
+    return label_stream.sent_labels(spark, _finish(label_stream.run_user_labels, spark, folder))
 
 
 def latest_user_label(spark: SparkSession, folder: str) -> DataFrame:
     """The label table keyed by user."""
-    table = _work_folder(spark, "latest_labels")
-    upsert_latest_labels(labels.latest_user_label(spark, folder), table)
-    return read_label_table(spark, table)
+    return label_stream.read_label_table(spark, f"{_finish(label_stream.run_user_labels, spark, folder)}/latest")

@@ -745,6 +745,28 @@ def user_demographics(folder):
     return out
 
 
+def user_tags(folder):
+    label = {uid: level for uid, level, _ts in latest_labels(folder)}
+    orders, liked, seen = defaultdict(list), defaultdict(lambda: defaultdict(int)), {}
+    for o in current_rows(folder, "order_info").values():
+        orders[text(o.get("user_id"))].append(o)
+    for row in order_scores(folder):
+        if row[15] is not None:
+            liked[row[1]][row[15]] += 1
+    for r, o, _ts in clean_lines(folder):
+        uid = text(o["common"].get("uid"))
+        seen[uid] = max(seen.get(uid, r["arrived_at"]), r["arrived_at"])
+    out = []
+    for u in user_demographics(folder):
+        uid = u[0]
+        amounts = [money(o.get("total_amount")) for o in orders[uid]]
+        times = [int(o["create_time"]) for o in orders[uid] if o.get("create_time") is not None]
+        top = min(liked[uid].items(), key=lambda x: (-x[1], x[0].encode()))[0] if liked[uid] else None
+        out.append((*u[:2], *u[3:], label.get(uid), len(orders[uid]), sum((a for a in amounts if a is not None), Decimal("0.00")),
+                    max(times, default=None), top, seen.get(uid)))
+    return out
+
+
 ALT_BRAND = {"苹果12233": [0.9, 0.7, 0.5, 0.3, 0.2, 0.1], "香奈儿": [0.2, 0.4, 0.6, 0.7, 0.8, 0.8],
              "联想": [0.1, 0.2, 0.4, 0.6, 0.8, 0.7], "Redmi165165651": [0.8, 0.6, 0.4, 0.3, 0.2, 0.1],
              "金沙河": [0.4, 0.5, 0.6, 0.7, 0.8, 0.7]}

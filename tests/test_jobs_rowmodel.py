@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom.plans import cdc, dimensions, labels, orders, page_scores, profiles, traffic
+from tagloom.plans import audience, cdc, dimensions, labels, orders, page_scores, profiles, traffic
 from tests import rowmodel
 from tests.conftest import bag
 
@@ -161,3 +161,11 @@ def test_order_line_dedupe(spark, folder):
             want.append((lid, e["change_seq"], ct, e["ts_ms"]))
             best[lid] = max(best.get(lid, ct), ct)
     check(cdc.order_line_dedupe(spark, folder), want)
+
+
+def test_user_tag_table(spark, folder):
+    got = audience.user_tag_table(spark, folder).collect()
+    seen = {r.uid: r.last_seen for r in got}
+    want = [(*w[:-1], w[-1] and w[-1].replace(tzinfo=None)) for w in rowmodel.user_tags(folder)]
+    assert sum(x is not None for x in seen.values()) > 0
+    assert bag(got) == bag(want)

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tagloom.plans import cdc, traffic
+from tagloom.plans import cdc, labels, lifecycle, traffic
+from tagloom.plans.orders import CATALOG_TABLES
 from tagloom.plans.warehouse import WAREHOUSE_COLUMNS, load_order_scores
-from tagloom.streaming import jobs
+from tagloom.streaming import jobs, user_labels
 from tagloom.streaming.sinks import append_once
 from tests.conftest import bag
 
@@ -185,3 +186,28 @@ def test_approximate_dedupe_stream_matches_batch(spark, small_dir, scratch_dir):
                    lambda live: incremental.run_approximate_dedupe(spark, live, out, ckpt))
     got = incremental.read_approximate_dedupe(spark, out)
     assert bag(got.collect()) == bag(page_scores.approximate_dedupe(spark, small_dir).collect())
+
+
+def test_labels_and_lifecycle_across_a_restart(spark, small_dir, scratch_dir):
+    live, out = f"{scratch_dir}/live", f"{scratch_dir}/out"
+    middle = "timestamp'2026-03-12 00:00:00'"
+    times = {"db_changes": "timestamp_millis(ts_ms)", "app_log": "arrived_at"}
+    for table in CATALOG_TABLES + ("category_compare_dic",):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").write.mode("ignore").parquet(f"{live}/{table}.parquet")
+    sent = []
+    for side in ("<", ">="):
+        for table, time in times.items():
+            part = spark.read.parquet(f"{small_dir}/{table}.parquet").where(f"{time} {side} {middle}")
+            part.write.mode("append").parquet(f"{live}/{table}.parquet")
+        user_labels.run_user_labels(spark, live, f"{out}/labels", f"{out}/c1").awaitTermination()
+        jobs.run_order_lifecycle(spark, live, f"{out}/orders", f"{out}/c2").awaitTermination()
+        sent.append(user_labels.sent_labels(spark, f"{out}/labels").count())
+    assert 0 < sent[0] < sent[1]
+    assert bag(user_labels.sent_labels(spark, f"{out}/labels").collect()) == bag(labels.user_label_build(spark, small_dir).collect())
+    got = user_labels.read_label_table(spark, f"{out}/labels/latest")
+    assert bag(got.collect()) == bag(labels.latest_user_label(spark, small_dir).select(*got.columns).collect())
+    rows = jobs.read_order_lifecycle(spark, f"{out}/orders")
+    assert bag(rows.collect()) == bag(lifecycle.order_lifecycle(spark, small_dir).collect())
+    again = spark.read.parquet(f"{small_dir}/db_changes.parquet").where(f"{times['db_changes']} >= {middle}")
+    jobs.lifecycle_batch(again, f"{out}/orders", 1)   # a batch written again
+    assert bag(rows.collect()) == bag(jobs.read_order_lifecycle(spark, f"{out}/orders").collect())
