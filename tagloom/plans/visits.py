@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.calendar import MS_PER_HOUR, date_text, floor_div, local_date
 from tagloom.plans.traffic import CLEAN_LINES_SQL
+from tagloom.session import cut_lineage
 from tagloom.sources.applog import CLEAN, clean_lines, common_field, present, read_log, vget, with_status
 from tagloom.sources.changes import read_changes, table_rows
 
@@ -32,7 +33,8 @@ def attribute_lines(raw: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
         "log_offset", "mid", "ts", F.when(_filled("uid"), F.col("uid")).alias("uid"),
         floor_div(F.col("ts"), bucket_ms).alias("hour"))
     known = F.when(F.col("uid").isNotNull(), F.struct("ts", "log_offset", "uid"))
-    hours = lines.groupBy("mid", "hour").agg(F.min(known)["uid"].alias("first"), F.max(known)["uid"].alias("last"))
+    # Written first: a small table, whose join doesn't carry the parsing of the lines along.
+    hours = cut_lineage(lines.groupBy("mid", "hour").agg(F.min(known)["uid"].alias("first"), F.max(known)["uid"].alias("last")))
     device = Window.partitionBy("mid").orderBy("hour")
     hours = hours.select(
         "mid", "hour",
