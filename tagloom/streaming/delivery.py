@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.plans import orders
+from tagloom.plans import labels, orders
 from tagloom.plans.dimensions import read_category_hierarchy
 from tagloom.session import checkpoint_root
 from tagloom.sources.sinks import save_catalog_table, write_json_records
@@ -132,5 +132,7 @@ def user_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_user_label(spark: SparkSession, folder: str) -> DataFrame:
-    """The label table keyed by user."""
-    return label_stream.read_label_table(spark, f"{_finish(label_stream.run_user_labels, spark, folder)}/latest")
+    """The label table keyed by user, which the label stream also keeps."""
+    table = _work_folder(spark, "latest_labels")
+    label_stream.upsert_latest_labels(labels.latest_user_label(spark, folder), table, 0)
+    return label_stream.read_label_table(spark, table)
