@@ -211,3 +211,15 @@ def test_labels_and_lifecycle_across_a_restart(spark, small_dir, scratch_dir):
     again = spark.read.parquet(f"{small_dir}/db_changes.parquet").where(f"{times['db_changes']} >= {middle}")
     jobs.lifecycle_batch(again, f"{out}/orders", 1)   # a batch written again
     assert bag(rows.collect()) == bag(jobs.read_order_lifecycle(spark, f"{out}/orders").collect())
+
+
+def test_label_stream_keeps_no_profile_texts(spark, small_dir, scratch_dir, monkeypatch):
+    kept = []
+
+    def watched(pages, orders, profiles):
+        kept.append(pages.columns)
+        return labels.latest_labels(pages, orders, profiles)
+
+    monkeypatch.setattr(user_labels, "latest_labels", watched)
+    user_labels.run_user_labels(spark, small_dir, f"{scratch_dir}/out", f"{scratch_dir}/ckpt").awaitTermination()
+    assert kept and not [columns for columns in kept if "search_item" in columns]
