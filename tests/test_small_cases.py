@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
 from tagloom.plans import dimensions, orders, traffic
+from tagloom.streaming import incremental
 from tagloom.streaming.sinks import append_once
 
 CHANGE = ("change_seq bigint, op string, ts_ms bigint, before string, after string, "
@@ -70,3 +72,18 @@ def test_partitioned_store_may_start_empty(spark, scratch_dir):
     for rows in (batch.filter("id < 0"), batch, batch, batch.filter("id < 0")):
         append_once(rows, f"{scratch_dir}/store", ["id"], ["part"])
     assert sorted(r.id for r in spark.read.parquet(f"{scratch_dir}/store").collect()) == [0, 1, 2]
+
+
+def test_stored_windows_do_not_repeat_the_profile(spark, scratch_dir):
+    # Made-up page views: every window brings a new search term.
+    n = 120
+    lines = log_lines(spark, *[
+        {"common": {"uid": "7", "mid": "m"}, "page": {"page_id": "good_list", "item_type": "keyword", "item": f"term{i:04}"},
+         "ts": 9 * DAY + i * 120_000} for i in range(n)])
+    incremental.page_batch(lines, scratch_dir, 0)
+    stored = 0
+    for store in os.listdir(scratch_dir):
+        rows = spark.read.parquet(f"{scratch_dir}/{store}")
+        texts = [F.coalesce(F.length(c), F.lit(0)) for c, kind in rows.dtypes if kind == "string"]
+        stored += rows.select(F.sum(sum(texts, F.lit(0)))).first()[0] or 0
+    assert stored < 60 * n  # a profile text in each window would add half of 9 * n * n
