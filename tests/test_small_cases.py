@@ -7,9 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from tagloom.plans import dimensions, orders, traffic
+from tagloom.plans import dimensions, orders, page_scores, traffic
 from tagloom.streaming import incremental
 from tagloom.streaming.sinks import append_once
+from tests.conftest import bag
 
 CHANGE = ("change_seq bigint, op string, ts_ms bigint, before string, after string, "
           "source struct<db: string, table: string>")
@@ -87,3 +88,19 @@ def test_stored_windows_do_not_repeat_the_profile(spark, scratch_dir):
         texts = [F.coalesce(F.length(c), F.lit(0)) for c, kind in rows.dtypes if kind == "string"]
         stored += rows.select(F.sum(sum(texts, F.lit(0)))).first()[0] or 0
     assert stored < 60 * n  # a profile text in each window would add half of 9 * n * n
+
+
+def test_scores_without_texts_gather_few_terms(spark):
+    # Made-up page views: each brings a new search term, the first of them a keyword.
+    events = spark.range(60).select(
+        F.lit("7").alias("uid"), (F.col("id") * 120_000).alias("ts"), F.when(F.col("id") < 9, "iOS").otherwise("Android").alias("os"),
+        *[F.lit("x").alias(c) for c in ("ch", "md", "ba")],
+        F.when(F.col("id") < 3, "shoes").otherwise(F.concat(F.lit("term"), "id")).alias("search_item"))
+    themes = spark.createDataFrame([("shoes", "clothes", "fashion")], "__kw string, b1_category string, search_category string")
+    windows, values = page_scores.count_windows(events), page_scores.first_values(events)
+    kept = page_scores.scored_values(values, themes)
+    assert kept.where("attr = 'search_item'").count() == 6 < values.where("attr = 'search_item'").count()
+    got = page_scores.score_windows(windows, values, themes, texts=False)
+    want = page_scores.score_windows(windows, values, themes).select(*got.columns)
+    assert bag(got.collect()) == bag(want.collect())
+    assert got.where("b1_category = 'clothes'").count() == 3
