@@ -104,3 +104,16 @@ def test_scores_without_texts_gather_few_terms(spark):
     want = page_scores.score_windows(windows, values, themes).select(*got.columns)
     assert bag(got.collect()) == bag(want.collect())
     assert got.where("b1_category = 'clothes'").count() == 3
+
+
+def test_page_batch_does_not_keep_the_raw_lines(spark, scratch_dir, monkeypatch):
+    lines = log_lines(spark, {"common": {"uid": "7", "mid": "m"}, "page": {"page_id": "home"}, "ts": 9 * DAY})
+    kept = []
+
+    def watched(*args, **more):
+        kept.append(lines.storageLevel.useMemory)
+        append_once(*args, **more)
+
+    monkeypatch.setattr(incremental, "append_once", watched)
+    incremental.page_batch(lines, scratch_dir, 0)
+    assert kept == [False]
