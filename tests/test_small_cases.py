@@ -106,6 +106,28 @@ def test_scores_without_texts_gather_few_terms(spark):
     assert got.where("b1_category = 'clothes'").count() == 3
 
 
+def test_scores_without_texts_keep_few_events(spark, monkeypatch):
+    # Made-up page views: 30 in each of 3 windows, some sent twice, with two systems and one search term.
+    lines = log_lines(spark, *[
+        {"common": {"uid": "7", "mid": "m", "os": "iOS 17" if i % 2 else "Android 13", "ba": f"b{i}"},
+         "page": {"page_id": "good_list", "item_type": "keyword", "item": "shoes"}, "ts": 9 * DAY + w * 120_000 + i // 3 * 1000}
+        for w in range(3) for i in [*range(30), 4, 5]])
+    named = [spark.createDataFrame([row], schema) for row, schema in (
+        ((1, "clothes"), "id int, name string"), ((2, "tops", 1), "id int, name string, category1_id int"),
+        ((3, "shoes", 2), "id int, name string, category2_id int"), ((4, "clothes", "fashion"), "id int, category_name string, search_category string"))]
+    kept, plain = [], page_scores.cut_lineage
+
+    def watched(df):
+        kept.append(plain(df))
+        return kept[-1]
+
+    monkeypatch.setattr(page_scores, "cut_lineage", watched)
+    got = page_scores.build_page_scores(lines, *named, texts=False)
+    want = page_scores.build_page_scores(lines, *named).select(*got.columns)
+    assert [df.count() for df in kept] == [6, 90]
+    assert bag(got.collect()) == bag(want.collect()) and got.where("search_category = 'fashion'").count() == 3
+
+
 def test_page_batch_does_not_keep_the_raw_lines(spark, scratch_dir, monkeypatch):
     lines = log_lines(spark, {"common": {"uid": "7", "mid": "m"}, "page": {"page_id": "home"}, "ts": 9 * DAY})
     kept = []
